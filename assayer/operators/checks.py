@@ -42,7 +42,14 @@ class RowCheck:
 
 
 def column_type(df: DataFrame, column: str) -> T.DataType:
-    """Data type of a (possibly nested) column; raises if it does not exist."""
+    """Data type of a (possibly nested) column; raises if it does not exist.
+
+    Top-level columns are read from the frame's cached schema, so building
+    hundreds of rules on one table costs no extra analysis.
+    """
+    schema = df.schema
+    if column in schema.fieldNames():
+        return schema[column].dataType
     return df.select(F.col(column)).schema.fields[0].dataType
 
 
@@ -79,7 +86,7 @@ def with_status(df: DataFrame) -> DataFrame:
     return df.withColumn("passed_rows", F.col("total_rows") - F.col("failed_rows")).withColumn("status", status)
 
 
-def evaluate(df: DataFrame, checks: list[RowCheck], batch_size: int = 200) -> DataFrame:
+def evaluate(df: DataFrame, checks: list[RowCheck], batch_size: int = 64) -> DataFrame:
     """Counts for many row-level checks on one table, one output row per check.
 
     Output: check, total_rows, failed_rows, empty_passes (no status yet).
