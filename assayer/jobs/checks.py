@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from assayer.jobs.common import read
 from assayer.operators import checks as C
 from assayer.operators import continuity as K
+from assayer.operators.uploads import BRANCH_PATTERN
 
 # The email format customers' addresses must match.
 EMAIL_PATTERN = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$"
-# The branch code format: two or three capitals and three digits.
-BRANCH_PATTERN = r"^[A-Z]{2,3}\d{3}$"
 
 
 def transaction_amount_range(spark: SparkSession, data_dir: str) -> DataFrame:
