@@ -94,3 +94,124 @@ def amount_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("avg_value").cast("double").alias("avg_value"),
         "min_value", "max_value", "count_value", "count_distinct_value", "stddev_value", "variance_value",
     )
+
+
+# Reference SQL (DuckDB, tables as views) stating what each job returns.
+
+TRANSACTION_AMOUNT_RANGE_SQL = """
+WITH c AS (
+  SELECT count(amount_usd) AS t,
+         count(*) FILTER (WHERE amount_usd < 100 OR amount_usd > 10000) AS f
+  FROM transactions)
+SELECT t AS total_rows, f AS failed_rows, t - f AS passed_rows,
+       CASE WHEN f = 0 AND t > 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM c
+"""
+
+TRANSACTION_DATE_RANGE_SQL = """
+WITH c AS (
+  SELECT count(transaction_date) AS t,
+         count(*) FILTER (WHERE transaction_date < DATE '2024-01-01'
+                             OR transaction_date > DATE '2025-12-31') AS f
+  FROM transactions)
+SELECT t AS total_rows, f AS failed_rows, t - f AS passed_rows,
+       CASE WHEN f = 0 AND t > 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM c
+"""
+
+# Java's $ also matches before one final line break; RE2's does not, hence the trim of one.
+CUSTOMER_EMAIL_FORMAT_SQL = r"""
+WITH c AS (
+  SELECT count(email) AS t,
+         count(*) FILTER (WHERE email IS NOT NULL AND NOT regexp_matches(
+             regexp_replace(email, '(\r\n|\n|\r)$', ''),
+             '^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$')) AS f
+  FROM customers)
+SELECT t AS total_rows, f AS failed_rows, t - f AS passed_rows,
+       CASE WHEN f = 0 AND t > 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM c
+"""
+
+TRANSACTION_CUSTOMER_NOT_NULL_SQL = """
+WITH c AS (SELECT count(*) AS t, count(*) FILTER (WHERE customer_id IS NULL) AS f FROM transactions)
+SELECT t AS total_rows, f AS failed_rows, t - f AS passed_rows,
+       CASE WHEN f = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM c
+"""
+
+TRANSACTION_ID_DUPLICATES_SQL = """
+WITH c AS (SELECT count(transaction_id) AS t,
+                  count(transaction_id) - count(DISTINCT transaction_id) AS f FROM transactions)
+SELECT t AS total_rows, f AS failed_rows, t - f AS passed_rows,
+       CASE WHEN f = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM c
+"""
+
+TRANSACTION_ID_UNIQUE_SQL = """
+WITH v AS (SELECT transaction_id, count(*) AS n FROM transactions
+           WHERE transaction_id IS NOT NULL GROUP BY transaction_id),
+     c AS (SELECT coalesce(sum(n), 0)::BIGINT AS t,
+                  coalesce(sum(n) FILTER (WHERE n > 1), 0)::BIGINT AS f FROM v)
+SELECT t AS total_rows, f AS failed_rows, t - f AS passed_rows,
+       CASE WHEN f = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM c
+"""
+
+CUSTOMER_PHONE_NUMERIC_SQL = r"""
+WITH c AS (
+  SELECT count(phone) AS t,
+         count(*) FILTER (WHERE phone IS NOT NULL AND NOT (
+             regexp_matches(phone, '^[ \t\n\x0B\f\r]*[+-]?[0-9]+[ \t\n\x0B\f\r]*$')
+             AND TRY_CAST(trim(phone, E' \t\n\x0B\f\r') AS BIGINT) IS NOT NULL)) AS f
+  FROM customers)
+SELECT t AS total_rows, f AS failed_rows, t - f AS passed_rows,
+       CASE WHEN f = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM c
+"""
+
+# Continuity stated with a plain global LAG over the sorted values.
+EMPLOYEE_ID_SEQUENCE_SQL = """
+WITH s AS (SELECT id, lag(id) OVER (ORDER BY id) AS p FROM employees WHERE id IS NOT NULL),
+     c AS (SELECT (SELECT count(*) FROM employees) AS t,
+                  count(*) FILTER (WHERE p IS NOT NULL AND id <> p + 1) AS f FROM s)
+SELECT t AS total_rows, f AS failed_rows, t - f AS passed_rows,
+       CASE WHEN f = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM c
+"""
+
+EMPLOYEE_ID_STEP_SQL = """
+WITH s AS (SELECT id, lag(id) OVER (ORDER BY id) AS p FROM employees WHERE id IS NOT NULL),
+     c AS (SELECT (SELECT count(*) FROM employees) AS t,
+                  count(*) FILTER (WHERE p IS NOT NULL AND id <> p + 1)
+                  + CASE WHEN min(id) IS NOT NULL AND min(id) <> 1 THEN 1 ELSE 0 END AS f FROM s)
+SELECT t AS total_rows, f AS failed_rows, t - f AS passed_rows,
+       CASE WHEN f = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM c
+"""
+
+TRANSACTION_CREATION_GAPS_SQL = """
+WITH s AS (SELECT created_at AS v, lag(created_at) OVER (ORDER BY created_at) AS p
+           FROM transactions WHERE created_at IS NOT NULL),
+     c AS (SELECT (SELECT count(*) FROM transactions) AS t,
+                  count(*) FILTER (WHERE p IS NOT NULL AND epoch_us(v) - epoch_us(p) > 3600000000) AS f FROM s)
+SELECT t AS total_rows, f AS failed_rows, t - f AS passed_rows,
+       CASE WHEN f = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM c
+"""
+
+TRANSACTION_ROW_OUTCOMES_SQL = r"""
+SELECT transaction_id, loaded_at, amount_usd, branch_code,
+       CASE WHEN amount_usd IS NULL THEN NULL ELSE amount_usd BETWEEN 100 AND 10000 END AS amount_ok,
+       CASE WHEN branch_code IS NULL THEN NULL
+            ELSE regexp_matches(regexp_replace(branch_code, '(\r\n|\n|\r)$', ''), '^[A-Z]{2,3}[0-9]{3}$') END
+            AS branch_ok
+FROM transactions
+"""
+
+AMOUNT_STATISTICS_SQL = """
+SELECT sum(amount_usd)::DECIMAL(38,2) AS sum_value, avg(amount_usd)::DOUBLE AS avg_value,
+       min(amount_usd) AS min_value, max(amount_usd) AS max_value,
+       count(amount_usd) AS count_value, count(DISTINCT amount_usd) AS count_distinct_value,
+       stddev_samp(amount_usd) AS stddev_value, var_samp(amount_usd) AS variance_value
+FROM transactions
+"""

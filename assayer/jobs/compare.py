@@ -112,3 +112,98 @@ def orphan_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Branch codes used by transactions that the branch master does not know."""
     tx, branches = read(spark, data_dir, "transactions"), read(spark, data_dir, "branches")
     return R.unknown_codes(tx, "branch_code", branches, "branch_code", "branch_code")
+
+
+# Reference SQL (DuckDB, tables as views) stating what each job returns.
+
+_VERDICT = """
+SELECT 1::BIGINT AS total_rows,
+       CASE WHEN coalesce(s1 {op} s2, false) THEN 0 ELSE 1 END::BIGINT AS failed_rows,
+       CASE WHEN coalesce(s1 {op} s2, false) THEN 1 ELSE 0 END::BIGINT AS passed_rows,
+       CASE WHEN coalesce(s1 {op} s2, false) THEN 'PASS' ELSE 'FAIL' END AS status,
+       s1::{t} AS table1_stat, s2::{t} AS table2_stat
+FROM ({s1}) a(s1), ({s2}) b(s2)
+"""
+
+BRANCH_COUNT_COMPARISON_SQL = _VERDICT.format(
+    op="=", t="BIGINT", s1="SELECT count(DISTINCT branch_code) FROM table_a",
+    s2="SELECT count(DISTINCT branch_code) FROM table_b")
+
+LEDGER_TOTAL_COMPARISON_SQL = _VERDICT.format(
+    op=">=", t="DECIMAL(38,2)", s1="SELECT sum(amount) FROM table_a", s2="SELECT sum(total) FROM table_b")
+
+OVERDUE_TOTAL_COMPARISON_SQL = _VERDICT.format(
+    op="=", t="DECIMAL(38,2)",
+    s1="SELECT sum(overdue_principal_payment) + sum(overdue_principal_penalty) + sum(overdue_interest_payment)"
+       " + sum(overdue_interest_penalty) FROM overdue_loan_payments",
+    s2="SELECT sum(repayment_amount) FROM transaction_summary")
+
+FILTERED_TOTAL_COMPARISON_SQL = _VERDICT.format(
+    op="=", t="DECIMAL(38,2)", s1="SELECT sum(amount) FROM table_a WHERE amount IS NOT NULL",
+    s2="SELECT sum(total) FROM table_b WHERE total IS NOT NULL")
+
+LEDGER_SPREAD_COMPARISON_SQL = _VERDICT.format(
+    op=">", t="DOUBLE", s1="SELECT stddev_pop(amount) FROM table_a", s2="SELECT stddev_pop(total) FROM table_b")
+
+LEDGER_OPERATOR_VERDICTS_SQL = " UNION ALL ".join(
+    f"SELECT '{op}' AS operator, CASE WHEN coalesce(s1 {sql_op} s2, false) THEN 'PASS' ELSE 'FAIL' END AS status "
+    f"FROM (SELECT sum(amount) FROM table_a) a(s1), (SELECT sum(total) FROM table_b) b(s2)"
+    for op, sql_op in [("=", "="), ("!=", "<>"), (">", ">"), ("<", "<"), (">=", ">="), ("<=", "<=")])
+
+BRANCH_VALUE_SETS_SQL = """
+SELECT coalesce(a.branch_code, b.branch_code) AS branch_code,
+       CASE WHEN b.branch_code IS NULL THEN 'table1_only' ELSE 'table2_only' END AS side
+FROM (SELECT DISTINCT branch_code FROM table_a WHERE branch_code IS NOT NULL) a
+FULL OUTER JOIN (SELECT DISTINCT branch_code FROM table_b WHERE branch_code IS NOT NULL) b
+  ON a.branch_code = b.branch_code
+WHERE a.branch_code IS NULL OR b.branch_code IS NULL
+"""
+
+LOAN_RECONCILIATION_SQL = """
+WITH l AS (
+  SELECT contract_nbr,
+         CASE WHEN count(*) = count(overdue_principal_payment + overdue_principal_penalty
+                                    + overdue_interest_payment + overdue_interest_penalty)
+              THEN sum(overdue_principal_payment + overdue_principal_penalty
+                       + overdue_interest_payment + overdue_interest_penalty) END AS v
+  FROM overdue_loan_payments WHERE contract_nbr IS NOT NULL GROUP BY contract_nbr),
+r AS (
+  SELECT contract_nbr, CASE WHEN count(*) = count(repayment_amount) THEN sum(repayment_amount) END AS v
+  FROM transaction_summary WHERE contract_nbr IS NOT NULL GROUP BY contract_nbr)
+SELECT coalesce(l.contract_nbr, r.contract_nbr) AS contract_nbr,
+       l.v::DECIMAL(38,2) AS table1_value, r.v::DECIMAL(38,2) AS table2_value,
+       CASE WHEN coalesce(l.v = r.v, false) THEN 'PASS' ELSE 'FAIL' END AS status
+FROM l FULL OUTER JOIN r ON l.contract_nbr = r.contract_nbr
+"""
+
+BRANCH_AMOUNT_RECONCILIATION_SQL = """
+WITH a AS (SELECT branch_code, sum(amount) AS v FROM table_a WHERE branch_code IS NOT NULL GROUP BY branch_code),
+     b AS (SELECT branch_code, sum(total) AS v FROM table_b WHERE branch_code IS NOT NULL GROUP BY branch_code)
+SELECT coalesce(a.branch_code, b.branch_code) AS branch_code,
+       a.v::DECIMAL(38,2) AS table1_value, b.v::DECIMAL(38,2) AS table2_value,
+       CASE WHEN coalesce(a.v = b.v, false) THEN 'PASS' ELSE 'FAIL' END AS status
+FROM a FULL OUTER JOIN b ON a.branch_code = b.branch_code
+"""
+
+POSTING_RECONCILIATION_SQL = """
+WITH a AS (SELECT id, min(branch_code) AS br, max(branch_code) AS br2, min(amount) AS am, max(amount) AS am2,
+                  count(DISTINCT (branch_code, amount)) AS k
+           FROM table_a WHERE id IS NOT NULL GROUP BY id),
+     b AS (SELECT id, min(branch_code) AS br, max(branch_code) AS br2, min(total) AS am, max(total) AS am2,
+                  count(DISTINCT (branch_code, total)) AS k
+           FROM table_b WHERE id IS NOT NULL GROUP BY id)
+SELECT coalesce(a.id, b.id) AS id, a.br AS table1_branch, a.am AS table1_amount,
+       b.br AS table2_branch, b.am AS table2_total,
+       CASE WHEN a.id IS NOT NULL AND b.id IS NOT NULL AND a.br = a.br2 AND a.am = a.am2
+                 AND b.br = b.br2 AND b.am = b.am2 AND a.br = b.br AND a.am = b.am
+            THEN 'PASS' ELSE 'FAIL' END AS status
+FROM a FULL OUTER JOIN b ON a.id = b.id
+"""
+
+ORPHAN_BRANCHES_SQL = """
+SELECT t.branch_code, count(*) AS row_count
+FROM transactions t
+WHERE t.branch_code IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM branches b WHERE b.branch_code = t.branch_code)
+GROUP BY t.branch_code
+"""

@@ -158,3 +158,24 @@ def customer_suggestions_run(spark: SparkSession, data_dir: str) -> DataFrame:
     key = F.split(F.col("rule_id"), ":")
     return res.select(key[0].alias("target_column"), key[1].alias("rule_type"), "status", "total_rows",
                       "failed_rows", "passed_rows")
+
+
+# Reference SQL (DuckDB, tables as views) stating what each job returns.
+
+def _profile_stats_sql(table: str, columns: list[tuple[str, str]]) -> str:
+    """Per-column counts and extremes as text; timestamps formatted in UTC."""
+    parts = []
+    for name, kind in columns:
+        text = (f"strftime(({{f}}) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f')" if kind == "timestamp"
+                else "({f})::VARCHAR")
+        parts.append(
+            f"SELECT '{name}' AS column_name, count(*) AS total_count, count(DISTINCT {name}) AS unique_count, "
+            f"count(*) - count({name}) AS null_count, {text.format(f=f'min({name})')} AS min_value, "
+            f"{text.format(f=f'max({name})')} AS max_value FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+CUSTOMER_STATS_SQL = _profile_stats_sql("customers", [
+    ("customer_id", "number"), ("email", "text"), ("phone", "text"), ("full_name", "text"),
+    ("age", "number"), ("salary", "number"), ("created_at", "timestamp"),
+])
