@@ -6,7 +6,7 @@ evaluates the exact distinct counts of many columns together (one ``Expand``
 feeding a two-level aggregate), so every column shares the scan and the
 partial aggregation. The one-row result is reshaped into a row per column
 with ``inline``. ``approx=True`` swaps the exact distinct counts for
-HyperLogLog++ estimates for very wide or large tables.
+HLL sketch estimates for very wide or large tables.
 
 Example values (up to ten distinct non-null values per column) come from a
 second, bounded plan: distinct (column, value) pairs, then the first ten per
@@ -32,7 +32,7 @@ SAMPLE_SIZE = 10
 
 
 def profile(spark: SparkSession, df: DataFrame, table_name: str | None = None, approx: bool = False,
-            rsd: float = 0.01, samples: bool = True) -> DataFrame:
+            samples: bool = True) -> DataFrame:
     """One row per column, in the layout of ``PROFILE_COLUMNS``."""
     tz = session_time_zone(spark)
     fields = df.schema.fields
@@ -42,7 +42,7 @@ def profile(spark: SparkSession, df: DataFrame, table_name: str | None = None, a
         c = F.col(f"`{f.name}`")
         aggs.append(F.count(c).alias(f"n{i}"))
         if approx:
-            aggs.append(F.approx_count_distinct(c, rsd).alias(f"u{i}"))
+            aggs.append(approx_distinct(c, f.dataType).alias(f"u{i}"))
         else:
             aggs.append(F.count_distinct(c).alias(f"u{i}"))
         if is_orderable(f.dataType):
@@ -111,13 +111,33 @@ def profile_tables(spark: SparkSession, tables: dict[str, DataFrame], approx: bo
     return out
 
 
-def approx_distinct_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact row and null counts with a HyperLogLog++ distinct estimate per column."""
+def sketch_key(col, dtype: T.DataType):
+    """A value form the HLL sketch accepts that keeps distinct values distinct."""
+    if isinstance(dtype, T.IntegralType):
+        return col.cast("long")
+    if isinstance(dtype, (T.StringType, T.BinaryType)):
+        return col
+    if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
+        return F.to_json(col)
+    return col.cast("string")
+
+
+def approx_distinct(col, dtype: T.DataType, lg_k: int = 14):
+    """Distinct non-null count estimated by a mergeable HLL sketch (about 0.8% relative error at lg_k 14)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(sketch_key(col, dtype), lg_k))
+
+
+def approx_distinct_profile(df: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Exact row and null counts with an HLL sketch distinct estimate per column.
+
+    Sketches have fixed-size state (2^lg_k registers) and merge map-side, so
+    the cost is one scan and one tiny shuffle whatever the cardinality.
+    """
     aggs = [F.count(F.lit(1)).alias("_total")]
     rows = []
     for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
-        aggs += [F.count(c).alias(f"n{i}"), F.approx_count_distinct(c, rsd).alias(f"u{i}")]
+        aggs += [F.count(c).alias(f"n{i}"), approx_distinct(c, f.dataType, lg_k).alias(f"u{i}")]
         rows.append(F.struct(
             F.lit(f.name).alias("column_name"),
             F.col("_total").cast("long").alias("total_count"),
