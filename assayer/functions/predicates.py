@@ -48,10 +48,28 @@ def literal_for(value, dtype: T.DataType) -> Column:
             value = Decimal(repr(value))
         if isinstance(value, str):
             value = Decimal(value.strip())
+        if isinstance(dtype, T.DecimalType) and _fits_decimal(value, dtype):
+            # Same type as the column: the comparison needs no cast of the column.
+            return F.lit(Decimal(value)).cast(dtype.simpleString())
         return F.lit(value)
     return F.lit(value)
 
 
+def _fits_decimal(value, dtype: T.DecimalType) -> bool:
+    """True when ``value`` is represented exactly by ``dtype``."""
+    try:
+        d = Decimal(value)
+    except Exception:
+        return False
+    if not d.is_finite():
+        return False
+    exponent = d.as_tuple().exponent
+    if -exponent > dtype.scale and d != d.quantize(Decimal(1).scaleb(-dtype.scale)):
+        return False
+    whole_digits = len(str(abs(int(d)))) if abs(d) >= 1 else 0
+    return whole_digits <= dtype.precision - dtype.scale
+
+
 def range_violation(col: Column, dtype: T.DataType, min_value=None, max_value=None) -> Column:
     """Outside the inclusive range [min_value, max_value]; a missing bound never fails.
 

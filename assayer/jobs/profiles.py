@@ -91,8 +91,11 @@ def amount_check_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggested_rule_catalog(spark: SparkSession, tables: dict[str, DataFrame], primary: str) -> DataFrame:
-    """All suggestions as rule-catalog rows (rule_id, rule_set, ..., table2, confidence)."""
-    profiles = PR.profile_tables(spark, tables)
+    """All suggestions as rule-catalog rows (rule_id, rule_set, ..., table2, confidence).
+
+    Suggestions need counts and extremes only, so the profiles skip example values.
+    """
+    profiles = PR.profile_tables(spark, tables, samples=False)
     per_column = SG.column_rules(profiles).select(
         "table_name", "target_column", "rule_type", F.lit(None).cast("string").alias("table2"),
         "parameters", "severity", F.col("confidence").cast("double").alias("confidence"), "description")

@@ -7,8 +7,10 @@ Row-level checks that read the same table share one scan: ``evaluate``
 builds a single global aggregate with two ``count_if`` columns per check and
 reshapes it into one row per check with ``inline``. Partial aggregation runs
 map-side, so only one small row per task is shuffled however many rules run.
-Very wide rule sets are split into batches of ``batch_size`` checks, which
-keeps generated code below the JVM method-size limits.
+Checks on the same column share their scope count, and batches are packed so
+that an aggregate has at most ``MAX_FIELDS`` outputs: past Spark's
+``spark.sql.codegen.maxFields`` whole-stage code generation switches off and
+evaluation gets several times slower.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from assayer.functions import predicates as P
 PASS, FAIL, ERROR = "PASS", "FAIL", "ERROR"
 
 RESULT_COLUMNS = ["total_rows", "failed_rows", "passed_rows", "status"]
+MAX_FIELDS = 96
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,9 @@ class RowCheck:
     violation: Column
     empty_passes: bool
     value: Column | None = None
+    column: str | None = None
+    costly: bool = False
+    scope_key: str | None = None
 
 
 def column_type(df: DataFrame, column: str) -> T.DataType:
@@ -56,25 +62,29 @@ def column_type(df: DataFrame, column: str) -> T.DataType:
 def range_check(df: DataFrame, column: str, min_value=None, max_value=None, name: str = "range") -> RowCheck:
     """Non-null values must lie in [min_value, max_value]; NULLs are out of scope."""
     c, dtype = F.col(column), column_type(df, column)
-    return RowCheck(name, c.isNotNull(), P.range_violation(c, dtype, min_value, max_value), False, c)
+    return RowCheck(name, c.isNotNull(), P.range_violation(c, dtype, min_value, max_value), False, c, column,
+                    scope_key=f"present:{column}")
 
 
 def pattern_check(df: DataFrame, column: str, pattern: str, name: str = "pattern") -> RowCheck:
     """Non-null values must contain a match of the Java regular expression."""
     c, dtype = F.col(column), column_type(df, column)
-    return RowCheck(name, c.isNotNull(), P.pattern_violation(c, dtype, pattern), False, P.as_text(c, dtype))
+    return RowCheck(name, c.isNotNull(), P.pattern_violation(c, dtype, pattern), False, P.as_text(c, dtype),
+                    column, costly=True, scope_key=f"present:{column}")
 
 
 def not_null_check(df: DataFrame, column: str, blank_is_null: bool = False, name: str = "not_null") -> RowCheck:
     """Every row counts; NULL (and, if asked, blank text) fails."""
     c, dtype = F.col(column), column_type(df, column)
-    return RowCheck(name, F.lit(True), P.null_violation(c, dtype, blank_is_null), True, P.as_text(c, dtype))
+    return RowCheck(name, F.lit(True), P.null_violation(c, dtype, blank_is_null), True, P.as_text(c, dtype), column,
+                    scope_key="all")
 
 
 def type_check(df: DataFrame, column: str, expected_type: str, name: str = "type") -> RowCheck:
     """Non-null values must be readable as ``expected_type``; NULL rows are skipped."""
     c, dtype = F.col(column), column_type(df, column)
-    return RowCheck(name, c.isNotNull(), P.type_violation(c, dtype, expected_type), True, P.as_text(c, dtype))
+    return RowCheck(name, c.isNotNull(), P.type_violation(c, dtype, expected_type), True, P.as_text(c, dtype),
+                    column, costly=True, scope_key=f"present:{column}")
 
 
 def with_status(df: DataFrame) -> DataFrame:
@@ -86,33 +96,96 @@ def with_status(df: DataFrame) -> DataFrame:
     return df.withColumn("passed_rows", F.col("total_rows") - F.col("failed_rows")).withColumn("status", status)
 
 
-def evaluate(df: DataFrame, checks: list[RowCheck], batch_size: int = 64) -> DataFrame:
+def _batches(checks: list[RowCheck], batch_size: int, max_fields: int) -> list[list[RowCheck]]:
+    """Consecutive batches of at most ``batch_size`` checks and ``max_fields`` aggregate outputs."""
+    out, cur, scopes = [], [], set()
+    for chk in checks:
+        key = chk.scope_key or f"own:{chk.name}"
+        fields = len(cur) + len(scopes) + 1 + (0 if key in scopes else 1)
+        if cur and (len(cur) >= batch_size or fields > max_fields):
+            out.append(cur)
+            cur, scopes = [], set()
+        cur.append(chk)
+        scopes.add(key)
+    if cur:
+        out.append(cur)
+    return out
+
+
+def _batch_aggregate(source: DataFrame, batch: list[RowCheck], count) -> DataFrame:
+    """One aggregate for a batch: one count per distinct scope, one per check's failures."""
+    aggs, rows, scopes = [], [], {}
+    for chk in batch:
+        key = chk.scope_key or f"own:{chk.name}"
+        if key not in scopes:
+            scopes[key] = f"s{len(scopes)}"
+            aggs.append(count(chk.scope).alias(scopes[key]))
+    for i, chk in enumerate(batch):
+        aggs.append(count(chk.scope & chk.violation).alias(f"f{i}"))
+        rows.append(F.struct(
+            F.lit(chk.name).alias("check"),
+            F.col(scopes[chk.scope_key or f"own:{chk.name}"]).alias("total_rows"),
+            F.col(f"f{i}").alias("failed_rows"),
+            F.lit(chk.empty_passes).alias("empty_passes"),
+        ))
+    return source.agg(*aggs).select(F.inline(F.array(*rows)))
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def evaluate(df: DataFrame, checks: list[RowCheck], batch_size: int = 32, max_fields: int = MAX_FIELDS) -> DataFrame:
     """Counts for many row-level checks on one table, one output row per check.
 
     Output: check, total_rows, failed_rows, empty_passes (no status yet).
+    ``batch_size`` trades scans for generated-code size: compiling one
+    aggregate grows faster than linearly with its width (a fixed cost per
+    query), while each extra batch is one more scan of the checked columns.
     """
     if not checks:
         raise ValueError("no checks to evaluate")
+    return _union([_batch_aggregate(df, b, F.count_if) for b in _batches(checks, batch_size, max_fields)])
+
+
+def evaluate_on_values(df: DataFrame, column: str, checks: list[RowCheck], batch_size: int = 256,
+                       max_fields: int = 1024) -> DataFrame:
+    """Like ``evaluate`` for checks that read only ``column``, evaluated once per distinct value.
+
+    The column is first grouped by value (partial aggregation collapses
+    repeats map-side), then each check runs once per distinct value and is
+    weighted by that value's row count. For code-like columns carrying many
+    regular-expression rules this replaces rows x rules pattern matches by
+    distinct values x rules; in the worst case (all values distinct) it costs
+    one extra shuffle of the column. Every batch reads the same grouped
+    values, whose exchange Spark reuses.
+    """
+    values = df.groupBy(F.col(column).alias(column)).agg(F.count(F.lit(1)).alias("_n"))
+
+    def weighted(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("long")
+
+    return _union([_batch_aggregate(values, b, weighted) for b in _batches(checks, batch_size, max_fields)])
+
+
+def evaluate_table(df: DataFrame, checks: list[RowCheck], batch_size: int = 32, value_first_min: int = 8) -> DataFrame:
+    """All row-level checks of one table: one shared scan, plus a value-first pass
+    for each column that carries at least ``value_first_min`` costly checks."""
+    by_column: dict[str, list[RowCheck]] = {}
+    for chk in checks:
+        by_column.setdefault(chk.column or "", []).append(chk)
+    heavy = {c for c, lst in by_column.items()
+             if c and c in df.columns and sum(ch.costly for ch in lst) >= value_first_min}
     parts = []
-    for start in range(0, len(checks), batch_size):
-        batch = checks[start:start + batch_size]
-        aggs = []
-        rows = []
-        for i, chk in enumerate(batch):
-            t, f = f"t{i}", f"f{i}"
-            aggs.append(F.count_if(chk.scope).alias(t))
-            aggs.append(F.count_if(chk.scope & chk.violation).alias(f))
-            rows.append(F.struct(
-                F.lit(chk.name).alias("check"),
-                F.col(t).alias("total_rows"),
-                F.col(f).alias("failed_rows"),
-                F.lit(chk.empty_passes).alias("empty_passes"),
-            ))
-        parts.append(df.agg(*aggs).select(F.inline(F.array(*rows))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rowwise = [chk for chk in checks if (chk.column or "") not in heavy]
+    if rowwise:
+        parts.append(evaluate(df, rowwise, batch_size))
+    for c in sorted(heavy):
+        parts.append(evaluate_on_values(df, c, by_column[c]))
+    return _union(parts)
 
 
 def run_check(df: DataFrame, check: RowCheck) -> DataFrame:

@@ -102,9 +102,10 @@ def profile_values(spark: SparkSession, df: DataFrame) -> DataFrame:
     return sample_values(spark, df).select("column_name", F.explode("sample_values").alias("value"))
 
 
-def profile_tables(spark: SparkSession, tables: dict[str, DataFrame], approx: bool = False) -> DataFrame:
+def profile_tables(spark: SparkSession, tables: dict[str, DataFrame], approx: bool = False,
+                   samples: bool = True) -> DataFrame:
     """Profiles of several tables, unioned (each table one scan, scheduled together)."""
-    parts = [profile(spark, df, name, approx=approx) for name, df in tables.items()]
+    parts = [profile(spark, df, name, approx=approx, samples=samples) for name, df in tables.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -3,7 +3,9 @@
 How the work is laid out:
 
 * Row-level rules (range, pattern, null, type) on the same table share one
-  scan: a single aggregate with two ``count_if`` columns per rule.
+  scan: a single aggregate with two ``count_if`` columns per rule. A column
+  carrying many pattern or type rules is grouped by value first, so each
+  pattern runs once per distinct value instead of once per row.
 * Duplicate and uniqueness rules on the same column share one
   ``groupBy(value)``.
 * Continuity rules use the bucketed neighbour method (no global sort).
@@ -91,7 +93,7 @@ def _comparison(spark: SparkSession, tables: TableCatalog, rule: RuleSpec) -> Da
 
 
 def run_rules(spark: SparkSession, tables: TableCatalog, rules: list[RuleSpec],
-              primary_table: str | None = None, batch_size: int = 64) -> DataFrame:
+              primary_table: str | None = None, batch_size: int = 32) -> DataFrame:
     """Results of ``rules`` in the suite layout (``SUITE_COLUMNS``).
 
     ``primary_table`` sends every single-table rule to that table whatever
@@ -123,7 +125,7 @@ def run_rules(spark: SparkSession, tables: TableCatalog, rules: list[RuleSpec],
             errors.append((rule.rule_id, C.ERROR, 0, 0, 0, None, None, f"{type(exc).__name__}: {exc}"))
 
     for table, checks in row_checks.items():
-        res = C.with_status(C.evaluate(tables.table(table), checks, batch_size))
+        res = C.with_status(C.evaluate_table(tables.table(table), checks, batch_size))
         parts.append(_counts(res.withColumnRenamed("check", "rule_id")))
 
     for (table, column), members in repeats.items():

@@ -202,3 +202,16 @@ def test_unknown_codes_count_rows(spark):
     known = spark.createDataFrame([("B",)], "c string")
     got = sorted(tuple(r) for r in R.unknown_codes(facts, "c", known, "c", "c").collect())
     assert got == [("A", 2), ("b", 1)]
+
+
+def test_value_first_evaluation_matches_row_wise(spark):
+    codes = ["HCM001", "hcm001", "HN002 ", None, "XX999", "HCM001", "DN1", "", "HCM001"]
+    df = spark.createDataFrame([(c,) for c in codes], "s string")
+    patterns = [r"^[A-Z]{2,3}\d{3}$", "^HCM", r"\s$", "^$", "(?i)^hcm", "9", "^[A-Z]+$", "X"]
+    checks = [C.pattern_check(df, "s", p, name=f"p{i}") for i, p in enumerate(patterns)]
+    checks.append(C.type_check(df, "s", "int", name="t"))
+    checks.append(C.not_null_check(df, "s", name="n"))
+    row_wise = {r.check: tuple(r) for r in C.evaluate(df, checks).collect()}
+    value_first = {r.check: tuple(r) for r in C.evaluate_on_values(df, "s", checks).collect()}
+    mixed = {r.check: tuple(r) for r in C.evaluate_table(df, checks, value_first_min=2).collect()}
+    assert row_wise == value_first == mixed
