@@ -1,18 +1,26 @@
 """Column profiles: counts, distinct counts, extremes and example values.
 
-A table's counts are one aggregate over one scan: per column a non-null
-count, a distinct count, and min and max in the column's own order. Spark
-evaluates the exact distinct counts of many columns together (one ``Expand``
-feeding a two-level aggregate), so every column shares the scan and the
-partial aggregation. The one-row result is reshaped into a row per column
-with ``inline``. ``approx=True`` swaps the exact distinct counts for
-HLL sketch estimates for very wide or large tables.
-
-Example values (up to ten distinct non-null values per column) come from a
-second, bounded plan: distinct (column, value) pairs, then the first ten per
-column. To keep any one task from sorting a whole column, the first cut is
-taken per (column, hash sub-bucket), which leaves at most ten times the
-sub-bucket count of candidates per column for the final cut.
+A table's profile takes two passes over one scan's columns:
+
+* one aggregate with a row count and, per column, a non-null count and min
+  and max in the column's own order (reshaped to a row per column with
+  ``inline``);
+* distinct (column, value-as-text) pairs, one shuffle with map-side partial
+  aggregation, which gives both the exact distinct count of every column and
+  its example values.
+
+Text forms keep distinct values distinct (integers plainly, decimals at
+their scale, timestamps to the microsecond), so counting distinct pairs per
+column is the exact distinct count. This replaces Spark's rewrite of many
+``count(DISTINCT c)`` in one aggregate, which expands every row once per
+column inside a three-level aggregate and was several times slower here.
+``approx=True`` uses mergeable HLL sketches instead, for very wide or large
+tables.
+
+Example values (up to ten distinct non-null values per column): the first
+ten per column. To keep any one task from sorting a whole column, the first
+cut is taken per (column, hash sub-bucket), which leaves at most ten times
+the sub-bucket count of candidates per column for the final cut.
 """
 
 from __future__ import annotations
@@ -43,13 +51,12 @@ def profile(spark: SparkSession, df: DataFrame, table_name: str | None = None, a
         aggs.append(F.count(c).alias(f"n{i}"))
         if approx:
             aggs.append(approx_distinct(c, f.dataType).alias(f"u{i}"))
-        else:
-            aggs.append(F.count_distinct(c).alias(f"u{i}"))
         if is_orderable(f.dataType):
             aggs.append(value_text(F.min(c), f.dataType, tz).alias(f"lo{i}"))
             aggs.append(value_text(F.max(c), f.dataType, tz).alias(f"hi{i}"))
         lo = F.col(f"lo{i}") if is_orderable(f.dataType) else F.lit(None).cast("string")
         hi = F.col(f"hi{i}") if is_orderable(f.dataType) else F.lit(None).cast("string")
+        unique = F.col(f"u{i}").cast("long") if approx else F.lit(None).cast("long")
         rows.append(F.struct(
             F.lit(f.name).alias("column_name"),
             F.lit(i + 1).alias("ordinal"),
@@ -57,18 +64,22 @@ def profile(spark: SparkSession, df: DataFrame, table_name: str | None = None, a
             F.lit(type_class(f.dataType)).alias("type_class"),
             (F.col("_total") - F.col(f"n{i}") > 0).alias("nullable"),
             F.col("_total").cast("long").alias("total_count"),
-            F.col(f"u{i}").cast("long").alias("unique_count"),
+            unique.alias("unique_count"),
             (F.col("_total") - F.col(f"n{i}")).cast("long").alias("null_count"),
             lo.alias("min_value"),
             hi.alias("max_value"),
         ))
-    one = df.agg(*aggs)
-    out = one.select(F.lit(table_name).cast("string").alias("table_name"), F.inline(F.array(*rows)))
+    out = df.agg(*aggs).select(F.lit(table_name).cast("string").alias("table_name"), F.inline(F.array(*rows)))
+    cells = distinct_cells(spark, df) if (samples or not approx) else None
+    if not approx:
+        counts = cells.groupBy("column_name").agg(F.count(F.lit(1)).cast("long").alias("_u"))
+        out = (out.join(counts, "column_name", "left")
+               .withColumn("unique_count", F.coalesce(F.col("_u"), F.lit(0).cast("long"))).drop("_u"))
     if samples:
-        out = out.join(sample_values(spark, df), "column_name", "left")
+        out = out.join(sample_values(spark, df, cells=cells), "column_name", "left")
     else:
         out = out.withColumn("sample_values", F.lit(None).cast("array<string>"))
-    return out
+    return out.select(*PROFILE_COLUMNS)
 
 
 def distinct_cells(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -81,9 +92,10 @@ def distinct_cells(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.select(F.inline(cells)).where(F.col("value").isNotNull()).distinct()
 
 
-def sample_values(spark: SparkSession, df: DataFrame, k: int = SAMPLE_SIZE, spread: int = 64) -> DataFrame:
+def sample_values(spark: SparkSession, df: DataFrame, k: int = SAMPLE_SIZE, spread: int = 64,
+                  cells: DataFrame | None = None) -> DataFrame:
     """(column_name, sample_values): min(k, distinct count) different values per column."""
-    cells = distinct_cells(spark, df)
+    cells = cells if cells is not None else distinct_cells(spark, df)
     sub = Window.partitionBy("column_name", F.pmod(F.xxhash64("value"), F.lit(spread))).orderBy("value")
     cand = cells.withColumn("_rn", F.row_number().over(sub)).where(F.col("_rn") <= k).drop("_rn")
     top = cand.withColumn("_rn", F.row_number().over(Window.partitionBy("column_name").orderBy("value")))
