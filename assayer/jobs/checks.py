@@ -84,6 +84,15 @@ def transaction_row_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unusual_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions whose amount is unusual for their channel and currency (robust peer model)."""
+    from assayer.operators.anomaly import flag_unusual, signed_log
+
+    tx = read(spark, data_dir, "transactions")
+    return flag_unusual(tx, ["channel", "currency"], signed_log(F.col("amount_usd")),
+                        keep=["transaction_id", "loaded_at", "amount_usd"])
+
+
 def amount_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight comparable statistics of transaction amounts."""
     from assayer.operators.compare import stat_values

@@ -215,3 +215,14 @@ def test_value_first_evaluation_matches_row_wise(spark):
     value_first = {r.check: tuple(r) for r in C.evaluate_on_values(df, "s", checks).collect()}
     mixed = {r.check: tuple(r) for r in C.evaluate_table(df, checks, value_first_min=2).collect()}
     assert row_wise == value_first == mixed
+
+
+def test_unusual_values_are_flagged_per_peer_group(spark):
+    from assayer.operators.anomaly import flag_unusual
+
+    rows = [(i, "ATM", 100.0 + (i % 7)) for i in range(60)] + [(100, "ATM", 5000.0)]
+    rows += [(200 + i, "POS", 5000.0 + (i % 5)) for i in range(40)] + [(300, "POS", 101.0)]
+    rows += [(400 + i, "ONLINE", 1.0) for i in range(5)]
+    df = spark.createDataFrame(rows, "id int, channel string, amount double")
+    flagged = {r.id for r in flag_unusual(df, ["channel"], F.col("amount"), keep=["id"]).collect()}
+    assert flagged == {100, 300}
