@@ -1,16 +1,21 @@
 """Storing run results: result folders, a run history, and validation reports.
 
-Writes use Spark's dynamic partition overwrite: a job replaces exactly the
-partitions it writes, and its files become visible only when the job
-commits. Writing a run again therefore replaces that run's rows instead of
-adding to them, a run stopped part way leaves nothing behind, and other runs'
-partitions are never touched. Nothing about connections (URLs, users,
+Result folders are partitioned by table_name and run_id. Every write of a
+run appends its rows under a fresh ``write_id`` and then records that
+write_id as the run's current one in a small manifest (one row per run,
+replaced atomically by dynamic partition overwrite). Readers keep only the
+current write of each run, so writing a run again replaces all of its rows,
+also for tables the new write no longer has, and a write stopped at any
+point leaves the previous complete run visible. Nothing is ever deleted.
+History and report tables hold one partition per run and use dynamic
+partition overwrite directly. Nothing about connections (URLs, users,
 passwords) is part of any written row.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,15 +54,30 @@ def result_rows(results: DataFrame, tables: DataFrame, run_id: str, run_ts: dt.d
     )
 
 
+MANIFEST = "_manifest"
+
+
 def write_results(results: DataFrame, tables: DataFrame, path: str, run_id: str,
                   run_ts: dt.datetime | None = None) -> None:
     """Store a run's results under ``path``, partitioned by table_name and run_id."""
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
-    _overwrite_partitions(result_rows(results, tables, run_id, run_ts), path, ["table_name", "run_id"])
+    write_id = uuid.uuid4().hex
+    rows = result_rows(results, tables, run_id, run_ts).withColumn("write_id", F.lit(write_id))
+    rows.write.mode("append").partitionBy("table_name", "run_id", "write_id").parquet(path)
+    spark = results.sparkSession
+    current = spark.createDataFrame([(run_id, write_id)], "run_id string, write_id string")
+    _overwrite_partitions(current, f"{path.rstrip('/')}/{MANIFEST}", ["run_id"])
 
 
 def read_results(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*RESULT_FILE_COLUMNS)
+    """The current write of every run stored under ``path``."""
+    data = spark.read.parquet(path)
+    current = spark.read.parquet(f"{path.rstrip('/')}/{MANIFEST}")
+    keys = [F.col("run_id").cast("string").alias("run_id"), F.col("write_id").cast("string").alias("write_id")]
+    kept = data.select("*", *[k.alias(f"_{n}") for k, n in zip(keys, ["run_id", "write_id"])]).join(
+        current.select(*keys).withColumnRenamed("run_id", "_run_id").withColumnRenamed("write_id", "_write_id"),
+        ["_run_id", "_write_id"], "left_semi")
+    return kept.withColumn("run_id", F.col("_run_id")).select(*RESULT_FILE_COLUMNS)
 
 
 def append_history(results: DataFrame, path: str, run_id: str) -> None:
