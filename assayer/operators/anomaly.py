@@ -4,6 +4,8 @@ The model is the median and the median absolute deviation (MAD) of a value
 within each peer group (for transactions: channel and currency), learned
 with ``percentile_approx``, whose state per group is bounded and merges
 map-side, so a group holding a third of the rows costs no more than others.
+The model has one row per group; it is broadcast back to the rows only after
+a row-count check, so scoring never shuffles the rows by group.
 A row's modified z-score is 0.6745 * (x - median) / MAD; above the threshold
 (3.5 by default) it is flagged. Amounts are compared on a signed log scale,
 so that refunds and very large payments are judged by their magnitude.
@@ -18,6 +20,21 @@ from pyspark.sql import functions as F
 
 CONSISTENCY = 0.6745
 MEAN_AD_SCALE = 1.2533
+MAX_BROADCAST_GROUPS = 100_000
+
+
+def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_GROUPS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The check reads at most ``max_rows + 1`` rows; a side that passes is
+    rebuilt from those rows, so the broadcast holds exactly what was counted.
+    Beyond the bound the join stays a shuffle join (with adaptive skew
+    handling), never an unbounded broadcast.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
 def signed_log(col: Column) -> Column:
@@ -29,12 +46,12 @@ def signed_log(col: Column) -> Column:
 def peer_model(df: DataFrame, groups: list[str], value: Column, accuracy: int = 10000) -> DataFrame:
     """Per group: rows, median, MAD and mean absolute deviation of ``value``."""
     x = df.select(*groups, value.alias("_x")).where(F.col("_x").isNotNull())
-    med = x.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"),
-                                 F.percentile_approx("_x", 0.5, accuracy).alias("median"))
+    med = small_side(x.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"),
+                                            F.percentile_approx("_x", 0.5, accuracy).alias("median")))
     dev = x.join(med, groups).select(*groups, F.abs(F.col("_x") - F.col("median")).alias("_d"))
     spread = dev.groupBy(*groups).agg(F.percentile_approx("_d", 0.5, accuracy).alias("mad"),
                                       F.avg("_d").alias("mean_ad"))
-    return med.join(spread, groups)
+    return small_side(med.join(spread, groups))
 
 
 def flag_unusual(df: DataFrame, groups: list[str], value: Column, keep: list[str], threshold: float = 3.5,
