@@ -129,3 +129,18 @@ def test_cross_table_suggestions(spark):
     assert shared == {("branch", "q")}
     amounts = [tuple(r)[:3] for r in SG.amount_rules(listing, "p").collect()]
     assert amounts == [("q", "total_value", "cost")]
+
+
+def test_csv_files_read_like_upload_lines(spark):
+    from assayer.sources.csv_files import read_csv_files
+
+    lines = [HEADER, '1,100.50,7,2024-01-05,HCM001,"rent, ""May"""', "2,NA,,2025-02-30,HN001",
+             '3,"1,234.50",8,15/01/2024,DN001,x,extra', "", "x,-5,9,2024-02-29,,y"]
+    folder = tempfile.mkdtemp(prefix="assayer-csv-")
+    with open(os.path.join(folder, "f.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    from tests.conftest import canonical_rows
+
+    from_files = canonical_rows(read_csv_files(spark, folder).collect())
+    from_lines = canonical_rows(tuple(r)[:1] + tuple(r)[2:] for r in CL.parse_upload_lines(upload(spark, lines)).collect())
+    assert from_files == from_lines
