@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from assayer.operators import checks as C
 from assayer.operators import continuity as K
+from assayer.plans.rules import rules_from_catalog
+from assayer.plans.suite import row_check
 from assayer.session import new_work_dir
 from assayer.streaming import checks as S
 
@@ -27,10 +29,11 @@ def _transactions(data_dir: str) -> str:
 
 
 def streamed_row_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Amount range (100 to 10,000) and customer-not-null as running counts over the stream."""
+    """Catalog rules r_core_001 (amount range) and r_edge_009 (customer not null) as running counts."""
     stream = S.table_stream(spark, _transactions(data_dir))
-    checks = [C.range_check(stream, "amount_usd", 100, 10000, name="r_core_001"),
-              C.not_null_check(stream, "customer_id", name="r_edge_009")]
+    rules = rules_from_catalog(spark.read.parquet(f"{data_dir.rstrip('/')}/rule_catalog.parquet"),
+                               rule_ids=["r_core_001", "r_edge_009"])
+    checks = [row_check(stream, r) for r in rules]
     checkpoint, output = _paths(spark, "row-checks")
     S.row_check_stream(stream, checks, checkpoint, output).awaitTermination()
     return S.row_check_results(spark, output).select(F.col("check").alias("rule_id"), "status", "total_rows",

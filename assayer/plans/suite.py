@@ -46,7 +46,8 @@ _COUNTS_SCHEMA = (
 _META_SCHEMA = "rule_id string, rule_set string, rule_name string, rule_type string, severity string"
 
 
-def _row_check(df: DataFrame, rule: RuleSpec) -> C.RowCheck:
+def row_check(df: DataFrame, rule: RuleSpec) -> C.RowCheck:
+    """The row-level check a range, pattern, null or type rule stands for."""
     col, kind = rule.target_column, rule.kind
     if kind == "range":
         p = rule.parameters
@@ -113,7 +114,7 @@ def run_rules(spark: SparkSession, tables: TableCatalog, rules: list[RuleSpec],
         table = primary_table or rule.table_name
         try:
             if rule.kind in ROW_KINDS:
-                row_checks[table].append(_row_check(tables.table(table), rule))
+                row_checks[table].append(row_check(tables.table(table), rule))
             elif rule.kind in REPEAT_KINDS:
                 repeats[(table, rule.target_column)].append(rule)
             elif rule.kind == "continuity":

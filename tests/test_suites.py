@@ -191,3 +191,15 @@ def test_table_names_resolve_like_rules_name_them(spark, seed):
         seed.table("audit.transactions")
     with pytest.raises(UnknownTable):
         seed.table("ledger")
+
+
+def test_suggested_rule_set_runs_without_errors(spark, sf_small):
+    from assayer.jobs.common import BANKING_TABLES, banking_catalog, read
+    from assayer.jobs.profiles import run_suggested_catalog, suggested_rule_catalog
+
+    tables = {name: read(spark, sf_small, name) for name in BANKING_TABLES}
+    catalog = suggested_rule_catalog(spark, tables, "transactions")
+    assert banking_catalog(spark, sf_small).has("transactions")
+    results = run_suggested_catalog(spark, sf_small, catalog).collect()
+    assert len(results) == catalog.count()
+    assert [r.rule_id for r in results if r.status == "ERROR"] == []
