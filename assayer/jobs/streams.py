@@ -60,10 +60,14 @@ def streamed_creation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streamed_id_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transaction id continuity over the stream; repeated deliveries count as duplicates."""
+    """Transaction id continuity over the stream; repeated deliveries count as duplicates.
+
+    The state is one id bitmap per 32,768 ids (at most 4 KB each), whatever
+    the number of rows and repeated deliveries.
+    """
     stream = S.table_stream(spark, _transactions(data_dir))
     dtype = C.column_type(stream, "transaction_id")
     checkpoint, output = _paths(spark, "id-sequence")
-    S.continuity_stream(stream, K.sequence_key(F.col("transaction_id"), dtype), 1, checkpoint,
-                        output).awaitTermination()
-    return S.sequence_results(spark, output)
+    S.sequence_bitmap_stream(stream, K.sequence_key(F.col("transaction_id"), dtype), checkpoint,
+                             output).awaitTermination()
+    return S.bitmap_sequence_results(spark, output)

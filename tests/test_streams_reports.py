@@ -53,6 +53,19 @@ def test_streamed_continuity_equals_batch_whatever_the_arrival_order(spark):
         K.check_time_gaps(whole, "ts", 3600).first())
 
 
+def test_bitmap_sequence_state_equals_batch(spark):
+    # made-up ids around bucket edges (32768, 65536), negatives, repeats and NULLs, arriving out of order
+    batches = [[(32769,), (5,), (None,)], [(32768,), (4,), (4,), (-1,), (0,)], [(65536,), (65537,), (-32768,),
+                                                                                  (-32769,), (1,)]]
+    flat = as_files(landing_with_batches(spark, batches, "id bigint"))
+    base = tempfile.mkdtemp(prefix="assayer-stream-")
+    stream = S.table_stream(spark, flat, max_files_per_trigger=1)
+    S.sequence_bitmap_stream(stream, F.col("id"), f"{base}/c", f"{base}/o").awaitTermination()
+    whole = spark.read.parquet(flat)
+    assert tuple(S.bitmap_sequence_results(spark, f"{base}/o").first()) == tuple(
+        K.check_sequence(whole, "id").first())
+
+
 def test_streamed_row_checks_and_daily_windows(spark):
     t0 = dt.datetime(2024, 3, 1, 12)
     d = Decimal
