@@ -54,6 +54,15 @@ class TableCatalog:
         root = root.rstrip("/")
         return cls(spark, {n: f"{root}/{n}.parquet" for n in names})
 
+    @classmethod
+    def from_spark_catalog(cls, spark: SparkSession, database: str | None = None) -> TableCatalog:
+        """Catalog of the tables and temporary views the session's catalog lists."""
+        tables = {}
+        for t in spark.catalog.listTables(database):
+            qualified = t.name if t.isTemporary or not t.namespace else ".".join([*t.namespace, t.name])
+            tables[t.name] = spark.table(qualified)
+        return cls(spark, tables)
+
     def _key(self, name: str, schema: str | None = None) -> tuple[str, str]:
         sch, tbl = split_name(name, schema)
         if sch in DEFAULT_SCHEMAS:

@@ -203,3 +203,9 @@ def test_suggested_rule_set_runs_without_errors(spark, sf_small):
     results = run_suggested_catalog(spark, sf_small, catalog).collect()
     assert len(results) == catalog.count()
     assert [r.rule_id for r in results if r.status == "ERROR"] == []
+
+
+def test_catalog_from_session_views(spark):
+    spark.createDataFrame([(1,)], "a int").createOrReplaceTempView("ledger_view")
+    tables = TableCatalog.from_spark_catalog(spark)
+    assert tables.has("LEDGER_VIEW") and tables.table("public.ledger_view").count() == 1
