@@ -12,14 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.sources.csv_lines import CSV_OPTIONS, UPLOAD_SCHEMA, typed_records
+from assayer.sources.csv_lines import CSV_OPTIONS, NULL_TOKENS, UPLOAD_SCHEMA, typed_records
 
 
-def read_csv_files(spark: SparkSession, path: str, schema=UPLOAD_SCHEMA) -> DataFrame:
-    """Typed records of the CSV files under ``path``: file_name plus the schema's columns."""
+def read_csv_files(spark: SparkSession, path: str, schema=UPLOAD_SCHEMA, tokens=NULL_TOKENS) -> DataFrame:
+    """Typed records of the CSV files under ``path``: file_name plus the schema's columns.
+
+    Empty fields and any text in ``tokens`` (by default ``NA``) are NULL.
+    """
     text_schema = ", ".join(f"`{name}` string" for name, _ in schema)
     reader = spark.read.schema(text_schema).option("header", True)
     for key, value in CSV_OPTIONS.items():
         reader = reader.option(key, value)
     raw = reader.csv(path).select(F.col("_metadata.file_name").alias("file_name"), "*")
-    return typed_records(raw, schema)
+    return typed_records(raw, schema, tokens)

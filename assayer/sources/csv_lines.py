@@ -70,19 +70,23 @@ def data_lines(lines: DataFrame, file_col: str = "file_name", line_no_col: str =
 
 
 def parse_upload_lines(lines: DataFrame, schema=UPLOAD_SCHEMA, file_col: str = "file_name",
-                       line_no_col: str = "line_no", line_col: str = "line") -> DataFrame:
-    """Typed records of every uploaded file: file_name, line_no and the schema's columns."""
+                       line_no_col: str = "line_no", line_col: str = "line", tokens=NULL_TOKENS) -> DataFrame:
+    """Typed records of every uploaded file: file_name, line_no and the schema's columns.
+
+    Empty fields and any text in ``tokens`` (by default ``NA``) are NULL.
+    """
     fields = split_fields(F.col(line_col), len(schema))
     rows = data_lines(lines, file_col, line_no_col, line_col).select(
         F.col(file_col).alias("file_name"), F.col(line_no_col).alias("line_no"), fields.alias("_f"))
-    typed = [typed_field(null_tokens(F.col(f"_f._c{i}")), t).alias(name) for i, (name, t) in enumerate(schema)]
+    typed = [typed_field(null_tokens(F.col(f"_f._c{i}"), tokens), t).alias(name)
+             for i, (name, t) in enumerate(schema)]
     return rows.select("file_name", "line_no", *typed)
 
 
-def typed_records(records: DataFrame, schema=UPLOAD_SCHEMA) -> DataFrame:
+def typed_records(records: DataFrame, schema=UPLOAD_SCHEMA, tokens=NULL_TOKENS) -> DataFrame:
     """Type string columns named as in ``schema`` (e.g. from Spark's CSV file reader)."""
     keep = [c for c in records.columns if c not in dict(schema)]
-    typed = [typed_field(null_tokens(F.col(name)), t).alias(name) for name, t in schema]
+    typed = [typed_field(null_tokens(F.col(name), tokens), t).alias(name) for name, t in schema]
     return records.select(*keep, *typed)
 
 

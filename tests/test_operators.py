@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -226,3 +227,17 @@ def test_unusual_values_are_flagged_per_peer_group(spark):
     df = spark.createDataFrame(rows, "id int, channel string, amount double")
     flagged = {r.id for r in flag_unusual(df, ["channel"], F.col("amount"), keep=["id"]).collect()}
     assert flagged == {100, 300}
+
+
+def value_spread(v: pd.Series) -> float:
+    """A user aggregate for the test: largest minus smallest value."""
+    return float(v.max() - v.min())
+
+
+def test_registered_pandas_aggregate_is_called_by_name(spark):
+    spark.udf.register("value_spread", F.pandas_udf(value_spread, "double"))
+    a = spark.createDataFrame([(1.0, 10.0), (4.0, 30.0)], "x double, y double")
+    b = spark.createDataFrame([(2.0,), (3.0,)], "z double")
+    res = one(M.compare_stats(spark, M.StatSide(a, ["x", "y"], "value_spread"), M.StatSide(b, ["z"], "value_spread"),
+                              ">"))
+    assert res[3:] == ("PASS", 23.0, 1.0)

@@ -144,3 +144,19 @@ def test_csv_files_read_like_upload_lines(spark):
     from_files = canonical_rows(read_csv_files(spark, folder).collect())
     from_lines = canonical_rows(tuple(r)[:1] + tuple(r)[2:] for r in CL.parse_upload_lines(upload(spark, lines)).collect())
     assert from_files == from_lines
+
+
+def test_null_tokens_are_configurable(spark):
+    lines = upload(spark, [HEADER, "1,N/A,2,2024-01-01,-,NA"])
+    row = CL.parse_upload_lines(lines, tokens=("NA", "N/A", "-")).first()
+    assert (row.amount_usd, row.branch_code, row.description) == (None, None, None)
+    assert CL.parse_upload_lines(lines).first().branch_code == "-"
+
+
+def test_command_line_runs_a_rule_set(spark, sf_small, capsys):
+    from assayer.cli import main
+
+    tables = "transactions,customers,employees,table_a,table_b,overdue_loan_payments,transaction_summary"
+    assert main(["run", "--data", sf_small, "--tables", tables, "--rule-set", "core", "--limit", "20"]) == 0
+    out = capsys.readouterr().out
+    assert "r_core_001" in out and "data_quality_score" in out
