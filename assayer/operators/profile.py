@@ -70,12 +70,14 @@ def profile(spark: SparkSession, df: DataFrame, table_name: str | None = None, a
             hi.alias("max_value"),
         ))
     out = df.agg(*aggs).select(F.lit(table_name).cast("string").alias("table_name"), F.inline(F.array(*rows)))
-    cells = distinct_cells(spark, df) if (samples or not approx) else None
+    cells = distinct_cells(spark, df) if not approx else None
     if not approx:
         counts = cells.groupBy("column_name").agg(F.count(F.lit(1)).cast("long").alias("_u"))
         out = (out.join(counts, "column_name", "left")
                .withColumn("unique_count", F.coalesce(F.col("_u"), F.lit(0).cast("long"))).drop("_u"))
-    if samples:
+    if samples and approx:
+        out = out.join(cheap_sample_values(spark, df), "column_name", "left")
+    elif samples:
         out = out.join(sample_values(spark, df, cells=cells), "column_name", "left")
     else:
         out = out.withColumn("sample_values", F.lit(None).cast("array<string>"))
@@ -103,6 +105,35 @@ def sample_values(spark: SparkSession, df: DataFrame, k: int = SAMPLE_SIZE, spre
     return picked.groupBy("column_name").agg(F.array_sort(F.collect_list("value")).alias("sample_values"))
 
 
+def cheap_sample_values(spark: SparkSession, df: DataFrame, k: int = SAMPLE_SIZE, classes: int = 1024) -> DataFrame:
+    """(column_name, sample_values) without shuffling every distinct value.
+
+    Each column's values are split into ``classes`` hash classes and only the
+    smallest value per class survives partial aggregation, so at most
+    ``classes`` rows per column reach the shuffle; values from different
+    classes are different values. A column with fewer than ``k`` candidates
+    has fewer than ``k`` occupied classes: it is either small, or (rarely) its
+    values collided, so such columns alone get the exact pass. The result is
+    min(k, distinct count) different values for every column.
+    """
+    tz = session_time_zone(spark)
+    cells = F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"), value_text(F.col(f"`{f.name}`"), f.dataType, tz).alias("value"))
+        for f in df.schema.fields
+    ])
+    flat = df.select(F.inline(cells)).where(F.col("value").isNotNull())
+    cand = flat.groupBy("column_name", F.pmod(F.xxhash64("value"), F.lit(classes)).alias("_c")).agg(
+        F.min("value").alias("value"))
+    per_column = cand.groupBy("column_name").agg(
+        F.slice(F.array_sort(F.collect_list("value")), 1, k).alias("sample_values"),
+        F.count(F.lit(1)).alias("_n"))
+    short = [r.column_name for r in per_column.where(F.col("_n") < k).select("column_name").collect()]
+    if not short:
+        return per_column.select("column_name", "sample_values")
+    exact = sample_values(spark, df.select(*[F.col(f"`{c}`") for c in short]), k)
+    return per_column.where(~F.col("column_name").isin(short)).select("column_name", "sample_values").unionByName(exact)
+
+
 def profile_stats(spark: SparkSession, df: DataFrame) -> DataFrame:
     """column_name, total_count, unique_count, null_count, min_value, max_value."""
     return profile(spark, df, samples=False).select(
@@ -111,7 +142,7 @@ def profile_stats(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 def profile_values(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Up to ten distinct non-null example values per column, as text: (column_name, value)."""
-    return sample_values(spark, df).select("column_name", F.explode("sample_values").alias("value"))
+    return cheap_sample_values(spark, df).select("column_name", F.explode("sample_values").alias("value"))
 
 
 def profile_tables(spark: SparkSession, tables: dict[str, DataFrame], approx: bool = False,

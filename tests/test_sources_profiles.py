@@ -160,3 +160,14 @@ def test_command_line_runs_a_rule_set(spark, sf_small, capsys):
     assert main(["run", "--data", sf_small, "--tables", tables, "--rule-set", "core", "--limit", "20"]) == 0
     out = capsys.readouterr().out
     assert "r_core_001" in out and "data_quality_score" in out
+
+
+def test_cheap_samples_give_min_ten_distinct_values(spark):
+    rows = [(i, i % 3, f"t{i % 500}", None) for i in range(2000)]
+    df = spark.createDataFrame(rows, "a long, b int, c string, d string")
+    got = {r.column_name: r.sample_values for r in PR.cheap_sample_values(spark, df).collect()}
+    assert {k: len(set(v or [])) for k, v in got.items() if k != "d"} == {"a": 10, "b": 3, "c": 10}
+    assert not got.get("d")
+    assert set(got["b"]) == {"0", "1", "2"}
+    few_classes = {r.column_name: len(r.sample_values) for r in PR.cheap_sample_values(spark, df, classes=4).collect()}
+    assert few_classes["a"] == 10 and few_classes["c"] == 10
