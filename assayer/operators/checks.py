@@ -138,7 +138,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def evaluate(df: DataFrame, checks: list[RowCheck], batch_size: int = 32, max_fields: int = MAX_FIELDS) -> DataFrame:
+def evaluate(df: DataFrame, checks: list[RowCheck], batch_size: int = 48, max_fields: int = MAX_FIELDS) -> DataFrame:
     """Counts for many row-level checks on one table, one output row per check.
 
     Output: check, total_rows, failed_rows, empty_passes (no status yet).
@@ -171,7 +171,7 @@ def evaluate_on_values(df: DataFrame, column: str, checks: list[RowCheck], batch
     return _union([_batch_aggregate(values, b, weighted) for b in _batches(checks, batch_size, max_fields)])
 
 
-def evaluate_table(df: DataFrame, checks: list[RowCheck], batch_size: int = 32, value_first_min: int = 8) -> DataFrame:
+def evaluate_table(df: DataFrame, checks: list[RowCheck], batch_size: int = 48, value_first_min: int = 8) -> DataFrame:
     """All row-level checks of one table: one shared scan, plus a value-first pass
     for each column that carries at least ``value_first_min`` costly checks."""
     by_column: dict[str, list[RowCheck]] = {}

@@ -94,7 +94,7 @@ def _comparison(spark: SparkSession, tables: TableCatalog, rule: RuleSpec) -> Da
 
 
 def run_rules(spark: SparkSession, tables: TableCatalog, rules: list[RuleSpec],
-              primary_table: str | None = None, batch_size: int = 32) -> DataFrame:
+              primary_table: str | None = None, batch_size: int = 48) -> DataFrame:
     """Results of ``rules`` in the suite layout (``SUITE_COLUMNS``).
 
     ``primary_table`` sends every single-table rule to that table whatever
