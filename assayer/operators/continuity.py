@@ -106,7 +106,7 @@ def neighbour_totals(summary: DataFrame, mismatch) -> DataFrame:
     )
 
 
-def _result(totals: DataFrame, failed: Column) -> DataFrame:
+def result_row(totals: DataFrame, failed: Column) -> DataFrame:
     return with_status(
         totals.select(
             F.col("total").alias("total_rows"), failed.cast("long").alias("failed_rows"),
@@ -155,7 +155,7 @@ def check_sequence(df: DataFrame, column: str, increment: int = 1, start_value=N
     if start_value is not None and isinstance(dtype, T.DateType) and not isinstance(start_value, int):
         start_value = None if start_value is None else _date_number(start_value)
     totals = sequence_totals(keys, int(increment))
-    return _result(totals, sequence_failures(totals, int(increment), start_value))
+    return result_row(totals, sequence_failures(totals, int(increment), start_value))
 
 
 def _date_number(value) -> int:
@@ -191,4 +191,4 @@ def check_time_gaps(df: DataFrame, column: str, max_gap_seconds=3600) -> DataFra
     dtype = column_type(df, column)
     keys = df.select(time_key(F.col(column), dtype).alias("_v"))
     totals = gap_totals(keys, gap_micros(max_gap_seconds))
-    return _result(totals, gap_failures())
+    return result_row(totals, gap_failures())

@@ -241,7 +241,3 @@ def column_listing(tables: dict[str, DataFrame], spark: SparkSession) -> DataFra
             for name, df in tables.items() for i, f in enumerate(df.schema.fields)]
     return spark.createDataFrame(rows, "table_name string, column_name string, ordinal int, data_type string, "
                                        "type_class string")
-
-
-def is_numeric_type(dtype: T.DataType) -> bool:
-    return isinstance(dtype, T.NumericType)

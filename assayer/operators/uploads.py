@@ -16,7 +16,6 @@ from assayer.operators import checks as C
 
 # The branch code format: two or three capitals and three digits.
 BRANCH_PATTERN = r"^[A-Z]{2,3}\d{3}$"
-UPLOAD_RULES = ("amount_range", "branch_format", "id_sequence")
 UPLOAD_RESULT_COLUMNS = ["file_name", "rule_id", "status", "total_rows", "failed_rows", "passed_rows"]
 
 

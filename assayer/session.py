@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -42,10 +41,3 @@ def is_local_path(path: str) -> bool:
 def local_path(path: str) -> str:
     """Strip a ``file://`` scheme, for the few helpers that use the OS directly."""
     return path[len("file://"):] if path.startswith("file://") else path
-
-
-def ensure_local_dir(path: str) -> str:
-    """Create a local folder if needed (no-op for remote file systems)."""
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)
-    return path
