@@ -114,6 +114,18 @@ def orphan_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.unknown_codes(tx, "branch_code", branches, "branch_code", "branch_code")
 
 
+def dangling_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids used by transactions that no customers row holds, with their row counts."""
+    tx, customers = read(spark, data_dir, "transactions"), read(spark, data_dir, "customers")
+    return R.unknown_codes(tx, "customer_id", customers, "customer_id", "customer_id")
+
+
+def latest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest delivery of every transaction id, with its delivery count and whether the amount changed."""
+    tx = read(spark, data_dir, "transactions")
+    return R.latest_versions(tx, "transaction_id", "loaded_at", "amount_usd")
+
+
 # Reference SQL (DuckDB, tables as views) stating what each job returns.
 
 _VERDICT = """
@@ -207,3 +219,11 @@ WHERE t.branch_code IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM branches b WHERE b.branch_code = t.branch_code)
 GROUP BY t.branch_code
 """
+
+DANGLING_CUSTOMER_IDS_SQL = """
+SELECT t.customer_id, count(*) AS row_count
+FROM transactions t
+WHERE t.customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = t.customer_id)
+GROUP BY t.customer_id
+"""

@@ -126,3 +126,22 @@ def unknown_codes(facts: DataFrame, fact_col: str, known: DataFrame, known_col:
         F.count(F.lit(1)).alias("row_count"))
     keys = known.select(F.col(known_col).alias(out_col)).where(F.col(out_col).isNotNull()).distinct()
     return counts.join(keys, out_col, "left_anti")
+
+
+def latest_versions(df: DataFrame, key: str, order_col: str, value_col: str) -> DataFrame:
+    """The newest row per key by ``order_col``, with how many copies arrived and whether the value changed.
+
+    One ``groupBy(key)`` with ``max_by``: partial aggregation keeps one row per
+    key and task, so a key delivered many times costs no more than others.
+    Output: the newest row's columns, ``deliveries`` and ``value_changed``
+    (true when an earlier delivery carried a different ``value_col``).
+    """
+    cols = [c for c in df.columns if c != key]
+    v = F.col(value_col)
+    per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order_col)).alias("_latest"),
+        F.count(F.lit(1)).alias("deliveries"),
+        (F.count_distinct(v) + F.max(F.when(v.isNull(), 1).otherwise(0))).alias("_versions"),
+    )
+    return per_key.select(key, *[F.col(f"_latest.{c}").alias(c) for c in cols], "deliveries",
+                          (F.col("_versions") > 1).alias("value_changed"))

@@ -241,3 +241,14 @@ def test_registered_pandas_aggregate_is_called_by_name(spark):
     res = one(M.compare_stats(spark, M.StatSide(a, ["x", "y"], "value_spread"), M.StatSide(b, ["z"], "value_spread"),
                               ">"))
     assert res[3:] == ("PASS", 23.0, 1.0)
+
+
+def test_latest_versions_keep_the_newest_delivery(spark):
+    t = dt.datetime(2024, 1, 1)
+    rows = [(1, Decimal("10.00"), t), (1, Decimal("10.00"), t + dt.timedelta(days=1)),
+            (2, Decimal("5.00"), t), (2, Decimal("7.00"), t + dt.timedelta(days=2)),
+            (3, None, t), (3, Decimal("1.00"), t + dt.timedelta(hours=1)), (None, Decimal("9.00"), t)]
+    df = spark.createDataFrame(rows, "id bigint, amount decimal(12,2), loaded_at timestamp")
+    got = {r.id: (r.amount, r.deliveries, r.value_changed) for r in
+           R.latest_versions(df, "id", "loaded_at", "amount").collect()}
+    assert got == {1: (Decimal("10.00"), 2, False), 2: (Decimal("7.00"), 2, True), 3: (Decimal("1.00"), 2, True)}
