@@ -48,6 +48,8 @@ def literal_for(value, dtype: T.DataType) -> Column:
             value = Decimal(repr(value))
         if isinstance(value, str):
             value = Decimal(value.strip())
+        if isinstance(value, int) and not -(2 ** 63) <= value < 2 ** 63:
+            value = Decimal(value)
         if isinstance(dtype, T.DecimalType) and _fits_decimal(value, dtype):
             # Same type as the column: the comparison needs no cast of the column.
             return F.lit(Decimal(value)).cast(dtype.simpleString())

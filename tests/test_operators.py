@@ -252,3 +252,9 @@ def test_latest_versions_keep_the_newest_delivery(spark):
     got = {r.id: (r.amount, r.deliveries, r.value_changed) for r in
            R.latest_versions(df, "id", "loaded_at", "amount").collect()}
     assert got == {1: (Decimal("10.00"), 2, False), 2: (Decimal("7.00"), 2, True), 3: (Decimal("1.00"), 2, True)}
+
+
+def test_bounds_beyond_the_long_range_compare_exactly(spark):
+    df = spark.createDataFrame([(Decimal("5.00"),), (None,)], "a decimal(12,2)")
+    assert one(C.check_range(df, "a", -(10 ** 20), 10 ** 20)) == (1, 0, 1, "PASS")
+    assert one(C.check_range(ints(spark, [1, 2]), "v", 10 ** 19)) == (2, 2, 0, "FAIL")
