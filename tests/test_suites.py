@@ -209,3 +209,11 @@ def test_catalog_from_session_views(spark):
     spark.createDataFrame([(1,)], "a int").createOrReplaceTempView("ledger_view")
     tables = TableCatalog.from_spark_catalog(spark)
     assert tables.has("LEDGER_VIEW") and tables.table("public.ledger_view").count() == 1
+
+
+def test_default_schema_prefix_in_rule_tables(spark, seed):
+    r = rule("prefixed", "value_range", "public.customers", "age", {"min_value": 18})
+    row = by_id(run_rules(spark, seed, [r]))["prefixed"]
+    assert (row.status, row.total_rows) == ("PASS", 8)
+    wrong = rule("elsewhere", "value_range", "audit.customers", "age", {"min_value": 18})
+    assert by_id(run_rules(spark, seed, [wrong]))["elsewhere"].status == "ERROR"
