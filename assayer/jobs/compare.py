@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.functions.stats import OPERATORS
+from assayer.functions.text import session_time_zone
 from assayer.jobs.common import banking_catalog, read
 from assayer.operators import compare as M
 from assayer.operators import reconcile as R
@@ -96,6 +97,16 @@ def branch_amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
                               "branch_code", null_poisons=False)
 
 
+def branch_day_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per branch and UTC posting day: ledger A amounts against ledger B totals, to find where drift starts."""
+    a, b = read(spark, data_dir, "table_a"), read(spark, data_dir, "table_b")
+    # The UTC calendar day, whatever the session time zone.
+    tz = session_time_zone(spark)
+    day_a = day_b = F.to_date(F.to_utc_timestamp(F.col("created_at"), tz))
+    return R.reconcile_values(a, ["branch_code", day_a], F.col("amount"), b, ["branch_code", day_b], F.col("total"),
+                              ["branch_code", "posting_date"], null_poisons=False)
+
+
 def posting_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per posting id: both ledgers hold it with the same branch and amount."""
     a, b = read(spark, data_dir, "table_a"), read(spark, data_dir, "table_b")
@@ -227,3 +238,14 @@ WHERE t.customer_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = t.customer_id)
 GROUP BY t.customer_id
 """
+
+BRANCH_DAY_RECONCILIATION_SQL = """
+WITH a AS (SELECT branch_code, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS d, sum(amount) AS v FROM table_a
+           WHERE branch_code IS NOT NULL AND created_at IS NOT NULL GROUP BY 1, 2),
+     b AS (SELECT branch_code, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS d, sum(total) AS v FROM table_b
+           WHERE branch_code IS NOT NULL AND created_at IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(a.branch_code, b.branch_code) AS branch_code, coalesce(a.d, b.d) AS posting_date,
+       a.v::DECIMAL(38,2) AS table1_value, b.v::DECIMAL(38,2) AS table2_value,
+       CASE WHEN coalesce(a.v = b.v, false) THEN 'PASS' ELSE 'FAIL' END AS status
+FROM a FULL OUTER JOIN b ON a.branch_code = b.branch_code AND a.d = b.d
+"""

@@ -37,21 +37,31 @@ def null_if_any_null(cols: list[Column]) -> Column:
     return reduce(add, cols)
 
 
-def reconcile_values(left: DataFrame, left_key: str, left_value: Column,
-                     right: DataFrame, right_key: str, right_value: Column,
-                     key_out: str, value_type: str = "decimal(38,2)", null_poisons: bool = True) -> DataFrame:
+def reconcile_values(left: DataFrame, left_key, left_value: Column,
+                     right: DataFrame, right_key, right_value: Column,
+                     key_out, value_type: str = "decimal(38,2)", null_poisons: bool = True) -> DataFrame:
     """Per key present on either side: table1_value, table2_value, status.
 
-    Each side's value is the sum of ``*_value`` over that side's rows with the
-    key. With ``null_poisons`` a NULL row value makes the side's value NULL
-    (a row sum with a missing part is unknown); otherwise NULLs are skipped as
-    in SQL ``SUM``. A key missing on one side has a NULL value there. PASS
-    needs both values non-null and exactly equal.
+    Keys are a column name or expression, or a list of them for a composite
+    key (``key_out`` then names each part). Each side's value is the sum of
+    ``*_value`` over that side's rows with the key. With ``null_poisons`` a
+    NULL row value makes the side's value NULL (a row sum with a missing part
+    is unknown); otherwise NULLs are skipped as in SQL ``SUM``. A key missing
+    on one side has a NULL value there. PASS needs both values non-null and
+    exactly equal. Rows with a NULL in any key part are left out.
     """
-    def side(df: DataFrame, key: str, value: Column, is_left: bool) -> DataFrame:
+    def as_list(k):
+        return list(k) if isinstance(k, (list, tuple)) else [k]
+
+    outs = as_list(key_out)
+
+    def key_cols(keys) -> list[Column]:
+        return [(F.col(k) if isinstance(k, str) else k).alias(o) for k, o in zip(as_list(keys), outs)]
+
+    def side(df: DataFrame, keys, value: Column, is_left: bool) -> DataFrame:
         v = value.cast(value_type)
         return df.select(
-            F.col(key).alias(key_out),
+            *key_cols(keys),
             (v if is_left else F.lit(None).cast(value_type)).alias("v1"),
             (F.lit(None).cast(value_type) if is_left else v).alias("v2"),
             F.lit(1 if is_left else 0).alias("in1"),
@@ -61,7 +71,8 @@ def reconcile_values(left: DataFrame, left_key: str, left_value: Column,
         )
 
     tagged = side(left, left_key, left_value, True).unionByName(side(right, right_key, right_value, False))
-    per_key = tagged.where(F.col(key_out).isNotNull()).groupBy(key_out).agg(
+    present = reduce(lambda a, b: a & b, [F.col(o).isNotNull() for o in outs])
+    per_key = tagged.where(present).groupBy(*outs).agg(
         F.sum("v1").alias("s1"), F.sum("v2").alias("s2"),
         F.max("in1").alias("in1"), F.max("in2").alias("in2"),
         F.count("v1").alias("c1"), F.count("v2").alias("c2"),
@@ -72,7 +83,7 @@ def reconcile_values(left: DataFrame, left_key: str, left_value: Column,
         t2 = F.when((F.col("in2") == 1) & (F.col("c2") == F.col("n2")), F.col("s2"))
     else:
         t1, t2 = F.col("s1"), F.col("s2")
-    out = per_key.select(key_out, t1.cast(value_type).alias("table1_value"), t2.cast(value_type).alias("table2_value"))
+    out = per_key.select(*outs, t1.cast(value_type).alias("table1_value"), t2.cast(value_type).alias("table2_value"))
     ok = F.coalesce(F.col("table1_value") == F.col("table2_value"), F.lit(False))
     return out.withColumn("status", F.when(ok, F.lit(PASS)).otherwise(F.lit(FAIL)))
 

@@ -258,3 +258,15 @@ def test_bounds_beyond_the_long_range_compare_exactly(spark):
     df = spark.createDataFrame([(Decimal("5.00"),), (None,)], "a decimal(12,2)")
     assert one(C.check_range(df, "a", -(10 ** 20), 10 ** 20)) == (1, 0, 1, "PASS")
     assert one(C.check_range(ints(spark, [1, 2]), "v", 10 ** 19)) == (2, 2, 0, "FAIL")
+
+
+def test_branch_days_use_utc_days_in_any_session_zone(spark, sf_mid):
+    from assayer.jobs.compare import branch_day_reconciliation
+
+    utc = sorted(tuple(r) for r in branch_day_reconciliation(spark, sf_mid).collect())
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Ho_Chi_Minh")
+    try:
+        local = sorted(tuple(r) for r in branch_day_reconciliation(spark, sf_mid).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert local == utc
