@@ -39,14 +39,12 @@ PROFILE_COLUMNS = [
 SAMPLE_SIZE = 10
 
 
-def profile(spark: SparkSession, df: DataFrame, table_name: str | None = None, approx: bool = False,
-            samples: bool = True) -> DataFrame:
-    """One row per column, in the layout of ``PROFILE_COLUMNS``."""
+def _counts(spark: SparkSession, df: DataFrame, table_name: str | None, approx: bool) -> DataFrame:
+    """One row per column with counts and extremes (unique_count only when ``approx``)."""
     tz = session_time_zone(spark)
-    fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_total")]
     rows = []
-    for i, f in enumerate(fields):
+    for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
         aggs.append(F.count(c).alias(f"n{i}"))
         if approx:
@@ -69,40 +67,84 @@ def profile(spark: SparkSession, df: DataFrame, table_name: str | None = None, a
             lo.alias("min_value"),
             hi.alias("max_value"),
         ))
-    out = df.agg(*aggs).select(F.lit(table_name).cast("string").alias("table_name"), F.inline(F.array(*rows)))
-    cells = distinct_cells(spark, df) if not approx else None
-    if not approx:
-        counts = cells.groupBy("column_name").agg(F.count(F.lit(1)).cast("long").alias("_u"))
-        out = (out.join(counts, "column_name", "left")
-               .withColumn("unique_count", F.coalesce(F.col("_u"), F.lit(0).cast("long"))).drop("_u"))
-    if samples and approx:
-        out = out.join(cheap_sample_values(spark, df), "column_name", "left")
-    elif samples:
-        out = out.join(sample_values(spark, df, cells=cells), "column_name", "left")
+    return df.agg(*aggs).select(F.lit(table_name).cast("string").alias("table_name"), F.inline(F.array(*rows)))
+
+
+def profile_tables(spark: SparkSession, tables: dict[str, DataFrame], approx: bool = False,
+                   samples: bool = True) -> DataFrame:
+    """Profiles of several tables, one row per table and column (``PROFILE_COLUMNS``).
+
+    Each table's counts are one aggregate over its own scan; the distinct
+    (table, column, value) triples of all tables go through one shared
+    shuffle, which yields exact distinct counts and example values for every
+    table at once.
+    """
+    parts = [_counts(spark, df, name, approx) for name, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    keys = ["table_name", "column_name"]
+    if approx:
+        if samples:
+            picked = [cheap_sample_values(spark, df).withColumn("table_name", F.lit(name))
+                      for name, df in tables.items()]
+            found = picked[0]
+            for p in picked[1:]:
+                found = found.unionByName(p)
+            out = out.join(found, keys, "left")
     else:
+        cells = None
+        for name, df in tables.items():
+            c = distinct_cells(spark, df, distinct=False).withColumn("table_name", F.lit(name))
+            cells = c if cells is None else cells.unionByName(c)
+        cells = cells.distinct()
+        counts = cells.groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("_u"))
+        out = (out.join(counts, keys, "left")
+               .withColumn("unique_count", F.coalesce(F.col("_u"), F.lit(0).cast("long"))).drop("_u"))
+        if samples:
+            out = out.join(first_values(cells, keys), keys, "left")
+    if "sample_values" not in out.columns:
         out = out.withColumn("sample_values", F.lit(None).cast("array<string>"))
     return out.select(*PROFILE_COLUMNS)
 
 
-def distinct_cells(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Distinct non-null (column_name, value-as-text) pairs of every column."""
+def profile(spark: SparkSession, df: DataFrame, table_name: str | None = None, approx: bool = False,
+            samples: bool = True) -> DataFrame:
+    """One row per column, in the layout of ``PROFILE_COLUMNS``."""
+    out = profile_tables(spark, {"": df}, approx=approx, samples=samples)
+    return out.withColumn("table_name", F.lit(table_name).cast("string")).select(*PROFILE_COLUMNS)
+
+
+def distinct_cells(spark: SparkSession, df: DataFrame, distinct: bool = True) -> DataFrame:
+    """Non-null (column_name, value-as-text) pairs of every column, distinct unless asked otherwise."""
     tz = session_time_zone(spark)
     cells = F.array(*[
         F.struct(F.lit(f.name).alias("column_name"), value_text(F.col(f"`{f.name}`"), f.dataType, tz).alias("value"))
         for f in df.schema.fields
     ])
-    return df.select(F.inline(cells)).where(F.col("value").isNotNull()).distinct()
+    out = df.select(F.inline(cells)).where(F.col("value").isNotNull())
+    return out.distinct() if distinct else out
+
+
+def first_values(cells: DataFrame, keys: list[str], k: int = SAMPLE_SIZE, spread: int = 64) -> DataFrame:
+    """(keys..., sample_values): the first ``k`` distinct values per key group, in bounded steps.
+
+    ``cells`` holds distinct (keys..., value) rows. The first cut is taken per
+    key group and hash sub-bucket, so no task sorts a whole column; at most
+    ``k * spread`` candidates per group reach the final cut.
+    """
+    sub = Window.partitionBy(*keys, F.pmod(F.xxhash64("value"), F.lit(spread))).orderBy("value")
+    cand = cells.withColumn("_rn", F.row_number().over(sub)).where(F.col("_rn") <= k).drop("_rn")
+    top = cand.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys).orderBy("value")))
+    picked = top.where(F.col("_rn") <= k)
+    return picked.groupBy(*keys).agg(F.array_sort(F.collect_list("value")).alias("sample_values"))
 
 
 def sample_values(spark: SparkSession, df: DataFrame, k: int = SAMPLE_SIZE, spread: int = 64,
                   cells: DataFrame | None = None) -> DataFrame:
     """(column_name, sample_values): min(k, distinct count) different values per column."""
     cells = cells if cells is not None else distinct_cells(spark, df)
-    sub = Window.partitionBy("column_name", F.pmod(F.xxhash64("value"), F.lit(spread))).orderBy("value")
-    cand = cells.withColumn("_rn", F.row_number().over(sub)).where(F.col("_rn") <= k).drop("_rn")
-    top = cand.withColumn("_rn", F.row_number().over(Window.partitionBy("column_name").orderBy("value")))
-    picked = top.where(F.col("_rn") <= k)
-    return picked.groupBy("column_name").agg(F.array_sort(F.collect_list("value")).alias("sample_values"))
+    return first_values(cells, ["column_name"], k, spread)
 
 
 def cheap_sample_values(spark: SparkSession, df: DataFrame, k: int = SAMPLE_SIZE, classes: int = 1024) -> DataFrame:
@@ -145,16 +187,6 @@ def profile_values(spark: SparkSession, df: DataFrame) -> DataFrame:
     return cheap_sample_values(spark, df).select("column_name", F.explode("sample_values").alias("value"))
 
 
-def profile_tables(spark: SparkSession, tables: dict[str, DataFrame], approx: bool = False,
-                   samples: bool = True) -> DataFrame:
-    """Profiles of several tables, unioned (each table one scan, scheduled together)."""
-    parts = [profile(spark, df, name, approx=approx, samples=samples) for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def sketch_key(col, dtype: T.DataType):
     """A value form the HLL sketch accepts that keeps distinct values distinct."""
     if isinstance(dtype, T.IntegralType):
