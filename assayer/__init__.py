@@ -15,6 +15,7 @@ Subpackages:
 * ``streaming`` - the same checks over Structured Streaming sources
 * ``jobs``      - ready-made jobs over the banking tables, each taking
   ``(spark, data_dir)``
+* ``cli``       - ``python -m assayer run | validate | profile``
 """
 
-__all__ = ["sources", "functions", "operators", "plans", "streaming", "jobs"]
+__all__ = ["sources", "functions", "operators", "plans", "streaming", "jobs", "cli"]
