@@ -55,24 +55,34 @@ def result_rows(results: DataFrame, tables: DataFrame, run_id: str, run_ts: dt.d
 
 
 MANIFEST = "_manifest"
+# Declared schema of result files; partition columns (from folder names) stay text, so
+# run ids such as "007" are not read back as numbers.
+RESULT_SCHEMA = (
+    "run_ts timestamp, rules_count bigint, rule_id string, rule_set string, rule_name string, rule_type string, "
+    "severity string, status string, total_rows bigint, failed_rows bigint, passed_rows bigint, "
+    "table1_stat string, table2_stat string, error_message string, table_name string, run_id string, write_id string"
+)
 
 
 def write_results(results: DataFrame, tables: DataFrame, path: str, run_id: str,
-                  run_ts: dt.datetime | None = None) -> None:
-    """Store a run's results under ``path``, partitioned by table_name and run_id."""
+                  run_ts: dt.datetime | None = None, fmt: str = "parquet") -> None:
+    """Store a run's results under ``path``, partitioned by table_name and run_id.
+
+    ``fmt`` is the file format of the result rows (``parquet`` or ``json``).
+    """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     write_id = uuid.uuid4().hex
     rows = result_rows(results, tables, run_id, run_ts).withColumn("write_id", F.lit(write_id))
-    rows.write.mode("append").partitionBy("table_name", "run_id", "write_id").parquet(path)
+    rows.write.mode("append").partitionBy("table_name", "run_id", "write_id").format(fmt).save(path)
     spark = results.sparkSession
     current = spark.createDataFrame([(run_id, write_id)], "run_id string, write_id string")
     _overwrite_partitions(current, f"{path.rstrip('/')}/{MANIFEST}", ["run_id"])
 
 
-def read_results(spark: SparkSession, path: str) -> DataFrame:
+def read_results(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The current write of every run stored under ``path``."""
-    data = spark.read.parquet(path)
-    current = spark.read.parquet(f"{path.rstrip('/')}/{MANIFEST}")
+    data = spark.read.schema(RESULT_SCHEMA).format(fmt).load(path)
+    current = spark.read.schema("write_id string, run_id string").parquet(f"{path.rstrip('/')}/{MANIFEST}")
     keys = [F.col("run_id").cast("string").alias("run_id"), F.col("write_id").cast("string").alias("write_id")]
     kept = data.select("*", *[k.alias(f"_{n}") for k, n in zip(keys, ["run_id", "write_id"])]).join(
         current.select(*keys).withColumnRenamed("run_id", "_run_id").withColumnRenamed("write_id", "_write_id"),
@@ -87,7 +97,8 @@ def append_history(results: DataFrame, path: str, run_id: str) -> None:
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*HISTORY_COLUMNS)
+    schema = "rule_id string, status string, total_rows bigint, failed_rows bigint, passed_rows bigint, run_id string"
+    return spark.read.schema(schema).parquet(path).select(*HISTORY_COLUMNS)
 
 
 def write_report(spark: SparkSession, results: DataFrame, tables: DataFrame, complex_rules: DataFrame,
@@ -117,6 +128,9 @@ def write_report(spark: SparkSession, results: DataFrame, tables: DataFrame, com
     summary = suite_summary(stored, rule_set).select(
         F.lit(run_id).alias("run_id"), F.lit(run_ts).cast("timestamp").alias("run_ts"), "*")
     _overwrite_partitions(summary, f"{base}/summary", ["run_id"])
-    written = spark.read.parquet(f"{base}/summary").where(F.col("run_id") == run_id)
+    summary_schema = ("run_ts timestamp, rule_set string, total_rules bigint, passed_rules bigint, "
+                      "failed_rules bigint, warning_rules bigint, error_rules bigint, execution_rate double, "
+                      "success_rate double, data_quality_score double, run_id string")
+    written = spark.read.schema(summary_schema).parquet(f"{base}/summary").where(F.col("run_id") == run_id)
     return written.select("rule_set", "total_rules", "passed_rules", "failed_rules", "warning_rules",
                           "error_rules", "execution_rate", "success_rate", "data_quality_score")

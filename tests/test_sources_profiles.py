@@ -171,3 +171,22 @@ def test_cheap_samples_give_min_ten_distinct_values(spark):
     assert set(got["b"]) == {"0", "1", "2"}
     few_classes = {r.column_name: len(r.sample_values) for r in PR.cheap_sample_values(spark, df, classes=4).collect()}
     assert few_classes["a"] == 10 and few_classes["c"] == 10
+
+
+def test_jdbc_ranges_read_every_row_once(spark):
+    import uuid
+
+    from assayer.sources import jdbc as J
+
+    url = f"jdbc:derby:memory:t_{uuid.uuid4().hex[:8]};create=true"
+    # made-up rows for the test, with keys outside the bounds given below and a NULL key
+    rows = [(i, f"name {i}", Decimal(i) / 100) for i in range(-5, 40)] + [(None, "no key", None)]
+    df = spark.createDataFrame(rows, "k bigint, name string, amount decimal(12,2)")
+    df.write.jdbc(url, "items", mode="overwrite", properties={"driver": J.driver_for(url)})
+    for lower, upper, parts in [(0, 10, 3), (100, 200, 4), (-100, 1000, 7)]:
+        got = J.read_ranges(spark, url, "items", "k", lower, upper, parts)
+        assert got.rdd.getNumPartitions() == parts
+        assert got.exceptAll(df).count() == 0 and df.exceptAll(got).count() == 0
+    assert J.key_bounds(spark, url, "items", "k") == (-5, 39)
+    one = J.read_query(spark, url, 'SELECT COUNT(*) AS n FROM items').first()
+    assert one[0] == len(rows)

@@ -105,6 +105,22 @@ def test_rewriting_a_run_replaces_its_rows(spark):
     history = tempfile.mkdtemp(prefix="assayer-history-") + "/h"
     RP.append_history(res, history, "x")
     RP.append_history(res, history, "x")
-    RP.append_history(res, history, "y")
+    RP.append_history(res, history, "007")
+    assert {r.run_id for r in RP.read_history(spark, history).collect()} == {"x", "007"}
     assert RP.read_history(spark, history).groupBy("run_id").count().orderBy("run_id").collect()[0][1] == 2
     assert RP.read_history(spark, history).count() == 4
+
+
+def test_results_round_trip_as_json(spark):
+    path = tempfile.mkdtemp(prefix="assayer-json-") + "/results"
+    res = spark.createDataFrame(
+        [("r1", "s", "n", "value_range", "error", "FAIL", 5, 1, 4, "1.50", None, None)],
+        "rule_id string, rule_set string, rule_name string, rule_type string, severity string, status string, "
+        "total_rows bigint, failed_rows bigint, passed_rows bigint, table1_stat string, table2_stat string, "
+        "error_message string")
+    tables = spark.createDataFrame([("r1", "t1")], "rule_id string, table_name string")
+    RP.write_results(res, tables, path, "007", fmt="json")
+    RP.write_results(res, tables, path, "007", fmt="json")
+    back = RP.read_results(spark, path, fmt="json").collect()
+    assert [(r.run_id, r.rule_id, r.table1_stat, r.failed_rows, r.table_name) for r in back] == [
+        ("007", "r1", "1.50", 1, "t1")]
