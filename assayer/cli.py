@@ -37,13 +37,13 @@ def _catalog(spark: SparkSession, args):
 def run(args) -> int:
     from assayer.plans import report
     from assayer.plans.rules import rules_from_catalog
-    from assayer.plans.suite import run_rules
+    from assayer.plans.suite import run_rules_isolated
     from assayer.plans.summary import suite_summary
 
     spark = _session()
     tables = _catalog(spark, args)
     rules = rules_from_catalog(tables.table(args.catalog), rule_set=args.rule_set)
-    results = run_rules(spark, tables, rules, primary_table=args.primary_table)
+    results = run_rules_isolated(spark, tables, rules, primary_table=args.primary_table)
     if args.out:
         report.write_results(results, report.rule_tables(spark, rules, args.primary_table), args.out, args.run_id)
         results = report.read_results(spark, args.out).where(F.col("run_id") == args.run_id)

@@ -158,3 +158,34 @@ def run_catalog(spark: SparkSession, tables: TableCatalog, catalog: DataFrame, r
 
     rules = rules_from_catalog(catalog, rule_set=rule_set)
     return run_rules(spark, tables, rules, primary_table=primary_table)
+
+
+SUITE_SCHEMA = (
+    "rule_id string, rule_set string, rule_name string, rule_type string, severity string, status string, "
+    "total_rows bigint, failed_rows bigint, passed_rows bigint, table1_stat string, table2_stat string, "
+    "error_message string"
+)
+
+
+def run_rules_isolated(spark: SparkSession, tables: TableCatalog, rules: list[RuleSpec],
+                       primary_table: str | None = None) -> DataFrame:
+    """Like ``run_rules``, but a rule that fails while running also becomes ERROR alone.
+
+    Validation catches what can be known before running. Some failures only
+    happen on the data (an ANSI arithmetic error in a side filter, say) and
+    would stop the shared job. Here the shared job runs first; if it fails,
+    each rule runs on its own and only the failing ones are reported as
+    ERROR. Only the result rows (one per rule) come to the driver.
+    """
+    try:
+        rows = run_rules(spark, tables, rules, primary_table).collect()
+    except Exception:
+        rows = []
+        for rule in rules:
+            try:
+                rows.extend(run_rules(spark, tables, [rule], primary_table).collect())
+            except Exception as exc:
+                message = f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"
+                rows.append((rule.rule_id, rule.rule_set, rule.rule_name, rule.rule_type, rule.severity, C.ERROR,
+                             0, 0, 0, None, None, message))
+    return spark.createDataFrame([tuple(r) for r in rows], SUITE_SCHEMA)

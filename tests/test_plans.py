@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from assayer.jobs import checks, compare, suites
+from assayer.jobs import checks, compare
 
 
 @pytest.fixture(autouse=True)
@@ -32,7 +32,12 @@ def test_continuity_never_sorts_globally(spark, sf_mid):
 
 
 def test_row_rules_of_a_table_share_one_scan(spark, sf_mid):
-    plan = physical(suites.catalog_suite(spark, sf_mid, "core"))
+    from assayer.jobs.common import banking_catalog
+    from assayer.plans.rules import rules_from_catalog
+    from assayer.plans.suite import run_rules
+
+    tables = banking_catalog(spark, sf_mid)
+    plan = physical(run_rules(spark, tables, rules_from_catalog(tables.table("rule_catalog"), rule_set="core")))
     customers = scans_of(plan, "customers")
     assert len(customers) == 1
     assert all(c in customers[0] for c in ("email", "phone", "age"))

@@ -217,3 +217,15 @@ def test_default_schema_prefix_in_rule_tables(spark, seed):
     assert (row.status, row.total_rows) == ("PASS", 8)
     wrong = rule("elsewhere", "value_range", "audit.customers", "age", {"min_value": 18})
     assert by_id(run_rules(spark, seed, [wrong]))["elsewhere"].status == "ERROR"
+
+
+def test_runtime_failures_are_isolated_when_running_eagerly(spark, seed):
+    from assayer.plans.suite import run_rules_isolated
+
+    # made-up rule whose side filter divides by zero on the data (an ANSI runtime error)
+    failing = rule("div0", "different_statistical_comparison", "table_a", "amount",
+                   {"comparison_operator": "=", "table1": {"table": "table_a", "filter": "amount / 0 > 1"},
+                    "table2": {"table": "table_b", "column": "total"}})
+    res = by_id(run_rules_isolated(spark, seed, RULE_SET_A + [failing]))
+    assert res["div0"].status == "ERROR" and res["div0"].error_message
+    assert {k: (r.total_rows, r.failed_rows, r.passed_rows, r.status) for k, r in res.items() if k != "div0"} == EXPECTED_A
