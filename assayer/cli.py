@@ -1,6 +1,6 @@
 """Command line: run a rule set, validate a rule catalog, or profile a table.
 
-    python -m assayer run --data DIR --tables t1,t2 [--rule-set core] [--out PATH --run-id ID]
+    python -m assayer run --data DIR --tables t1,t2 [--rule-set core] [--rules JSON_DIR] [--out PATH --run-id ID]
     python -m assayer validate --data DIR --tables t1,t2
     python -m assayer profile --data DIR --table transactions [--approx]
 
@@ -42,7 +42,16 @@ def run(args) -> int:
 
     spark = _session()
     tables = _catalog(spark, args)
-    rules = rules_from_catalog(tables.table(args.catalog), rule_set=args.rule_set)
+    if args.rules:
+        from assayer.plans.rules import rule_from_row
+        from assayer.sources.rule_files import read_rule_files
+
+        files = read_rule_files(spark, args.rules)
+        if args.rule_set:
+            files = files.where(F.col("rule_set") == args.rule_set)
+        rules = [rule_from_row(r.asDict()) for r in files.where(F.col("enabled")).collect()]
+    else:
+        rules = rules_from_catalog(tables.table(args.catalog), rule_set=args.rule_set)
     results = run_rules_isolated(spark, tables, rules, primary_table=args.primary_table)
     if args.out:
         report.write_results(results, report.rule_tables(spark, rules, args.primary_table), args.out, args.run_id)
@@ -83,6 +92,7 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--limit", type=int, default=1000, help="rows to print")
         if name == "run":
             p.add_argument("--rule-set", default=None, help="rule set to run (all when omitted)")
+            p.add_argument("--rules", default=None, help="folder of JSON rule set files to run instead of the catalog")
             p.add_argument("--primary-table", default=None, help="run single-table rules on this table")
             p.add_argument("--out", default=None, help="folder for stored results")
             p.add_argument("--run-id", default="run", help="run id for stored results")

@@ -190,3 +190,24 @@ def test_jdbc_ranges_read_every_row_once(spark):
     assert J.key_bounds(spark, url, "items", "k") == (-5, 39)
     one = J.read_query(spark, url, 'SELECT COUNT(*) AS n FROM items').first()
     assert one[0] == len(rows)
+
+
+def test_rules_from_files_run_like_catalog_rules(spark, sf_small):
+    from assayer.jobs.common import banking_catalog
+    from assayer.plans.rules import rule_from_row, rules_from_catalog
+    from assayer.plans.suite import run_rules
+
+    tables = banking_catalog(spark, sf_small)
+    catalog = tables.table("rule_catalog").where("rule_set = 'core'")
+    folder = tempfile.mkdtemp(prefix="assayer-core-")
+    rules = []
+    for r in catalog.orderBy("rule_id").collect():
+        rules.append({"id": r.rule_id, "name": r.rule_name, "type": r.rule_type, "table": r.table_name,
+                      "target_column": r.target_column, "parameters": json.loads(r.parameters),
+                      "severity": r.severity})
+    with open(os.path.join(folder, "core.json"), "w", encoding="utf-8") as fh:
+        json.dump({"name": "core", "rules": rules}, fh)
+    from_files = [rule_from_row(r.asDict()) for r in read_rule_files(spark, folder).collect()]
+    a = sorted(tuple(r) for r in run_rules(spark, tables, from_files).drop("rule_set").collect())
+    b = sorted(tuple(r) for r in run_rules(spark, tables, rules_from_catalog(catalog)).drop("rule_set").collect())
+    assert a == b
