@@ -211,3 +211,16 @@ def test_rules_from_files_run_like_catalog_rules(spark, sf_small):
     a = sorted(tuple(r) for r in run_rules(spark, tables, from_files).drop("rule_set").collect())
     b = sorted(tuple(r) for r in run_rules(spark, tables, rules_from_catalog(catalog)).drop("rule_set").collect())
     assert a == b
+
+
+def test_catalog_profiles_keep_tables_apart(spark):
+    a = spark.createDataFrame([(1, "x"), (2, "x"), (3, None)], "id int, code string")
+    b = spark.createDataFrame([(1,), (1,)], "id int")
+    exact = {(r.table_name, r.column_name): r for r in PR.profile_tables(spark, {"a": a, "b": b}).collect()}
+    assert (exact[("a", "id")].unique_count, exact[("b", "id")].unique_count) == (3, 1)
+    assert sorted(exact[("a", "id")].sample_values) == ["1", "2", "3"] and exact[("b", "id")].sample_values == ["1"]
+    assert (exact[("a", "code")].unique_count, exact[("a", "code")].null_count) == (1, 1)
+    approx = {(r.table_name, r.column_name): r for r in
+              PR.profile_tables(spark, {"a": a, "b": b}, approx=True).collect()}
+    assert (approx[("a", "id")].unique_count, approx[("b", "id")].unique_count) == (3, 1)
+    assert approx[("b", "id")].sample_values == ["1"]
