@@ -124,3 +124,18 @@ def test_results_round_trip_as_json(spark):
     back = RP.read_results(spark, path, fmt="json").collect()
     assert [(r.run_id, r.rule_id, r.table1_stat, r.failed_rows, r.table_name) for r in back] == [
         ("007", "r1", "1.50", 1, "t1")]
+
+
+def test_late_rows_are_those_behind_the_previous_batches_watermark(spark):
+    t = dt.datetime(2024, 1, 10)
+    # made-up arrival order: the second batch brings one row days behind, one only hours behind
+    batches = [[(1, t), (2, t - dt.timedelta(days=3))],
+               [(3, t - dt.timedelta(days=5)), (4, t - dt.timedelta(hours=12)), (5, t + dt.timedelta(days=1))]]
+    flat = as_files(landing_with_batches(spark, batches, "id bigint, created_at timestamp"))
+    base = tempfile.mkdtemp(prefix="assayer-late-")
+    stream = S.table_stream(spark, flat, max_files_per_trigger=1)
+    S.late_row_stream(stream, "created_at", 86_400, ["id"], f"{base}/c", f"{base}/o", f"{base}/m").awaitTermination()
+    from assayer.streaming.sinks import read_log
+
+    late = read_log(spark, f"{base}/o", "id bigint, event_time timestamp, watermark timestamp").collect()
+    assert [(r.id, r.watermark) for r in late] == [(3, t - dt.timedelta(days=1))]
