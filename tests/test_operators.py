@@ -270,3 +270,17 @@ def test_branch_days_use_utc_days_in_any_session_zone(spark, sf_mid):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert local == utc
+
+
+def test_record_reconciliation_with_repeated_and_conflicting_copies(spark):
+    d = Decimal
+    a = spark.createDataFrame([(1, "HCM001", d("5.00")), (1, "HCM001", d("5.00")), (2, "HN001", d("7.00")),
+                               (2, "HN001", d("8.00")), (3, "DN001", None), (4, "CT001", d("1.00"))],
+                              "id bigint, branch_code string, amount decimal(10,2)")
+    b = spark.createDataFrame([(1, "HCM001", d("5.00")), (2, "HN001", d("7.00")), (3, "DN001", None),
+                               (4, "ct001", d("1.00")), (5, "HP001", d("2.00"))],
+                              "id bigint, branch_code string, total decimal(10,2)")
+    got = {r.id: r.status for r in R.reconcile_records(
+        a, b, "id", {"b1": "branch_code", "a1": "amount"}, {"b2": "branch_code", "a2": "total"},
+        [("b1", "b2"), ("a1", "a2")]).collect()}
+    assert got == {1: "PASS", 2: "FAIL", 3: "FAIL", 4: "FAIL", 5: "FAIL"}
