@@ -229,3 +229,20 @@ def test_runtime_failures_are_isolated_when_running_eagerly(spark, seed):
     res = by_id(run_rules_isolated(spark, seed, RULE_SET_A + [failing]))
     assert res["div0"].status == "ERROR" and res["div0"].error_message
     assert {k: (r.total_rows, r.failed_rows, r.passed_rows, r.status) for k, r in res.items() if k != "div0"} == EXPECTED_A
+
+
+def test_summary_of_an_empty_run_has_null_rates(spark):
+    from assayer.plans.suite import SUITE_SCHEMA
+
+    s = suite_summary(spark.createDataFrame([], SUITE_SCHEMA), "none").collect()[0]
+    assert (s.total_rules, s.passed_rules, s.error_rules) == (0, 0, 0)
+    assert (s.execution_rate, s.success_rate, s.data_quality_score) == (None, None, None)
+
+
+def test_summary_rounds_half_away_from_zero(spark):
+    from assayer.plans.summary import percent
+    from pyspark.sql import functions as F
+
+    row = spark.range(1).select(percent(F.lit(1), F.lit(8)).alias("a"), percent(F.lit(1), F.lit(3)).alias("b"),
+                                percent(F.lit(2), F.lit(3)).alias("c")).first()
+    assert (row.a, row.b, row.c) == (12.5, 33.33, 66.67)
