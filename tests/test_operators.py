@@ -284,3 +284,15 @@ def test_record_reconciliation_with_repeated_and_conflicting_copies(spark):
         a, b, "id", {"b1": "branch_code", "a1": "amount"}, {"b2": "branch_code", "a2": "total"},
         [("b1", "b2"), ("a1", "a2")]).collect()}
     assert got == {1: "PASS", 2: "FAIL", 3: "FAIL", 4: "FAIL", 5: "FAIL"}
+
+
+def test_continuity_on_dates_and_zone_free_timestamps(spark):
+    days = spark.createDataFrame([(dt.date(2024, 1, 1),), (dt.date(2024, 1, 2),), (dt.date(2024, 1, 4),), (None,)],
+                                 "d date")
+    assert one(K.check_sequence(days, "d")) == (4, 1, 3, "FAIL")
+    assert one(K.check_time_gaps(days, "d", 86_400)) == (4, 1, 3, "FAIL")
+    assert one(K.check_time_gaps(days, "d", 2 * 86_400)) == (4, 0, 4, "PASS")
+    t0 = dt.datetime(2024, 3, 1, 23, 59, 59)
+    ntz = spark.createDataFrame([(t0,), (t0 + dt.timedelta(seconds=10),), (t0 + dt.timedelta(seconds=21),)],
+                                "ts timestamp_ntz")
+    assert one(K.check_time_gaps(ntz, "ts", 10)) == (3, 1, 2, "FAIL")
