@@ -246,3 +246,13 @@ def test_summary_rounds_half_away_from_zero(spark):
     row = spark.range(1).select(percent(F.lit(1), F.lit(8)).alias("a"), percent(F.lit(1), F.lit(3)).alias("b"),
                                 percent(F.lit(2), F.lit(3)).alias("c")).first()
     assert (row.a, row.b, row.c) == (12.5, 33.33, 66.67)
+
+
+def test_catalog_errors_are_exactly_the_broken_rules(spark, sf_small):
+    from assayer.jobs import suites
+
+    problems = {r.rule_id for r in suites.rule_definition_checks(spark, sf_small).where("NOT runnable").collect()}
+    assert problems == {"r_edge_002", "r_edge_003", "r_edge_004"}
+    run = suites.all_catalog_rules(spark, sf_small).collect()
+    assert {r.rule_id for r in run if r.status == "ERROR"} == problems
+    assert all(r.total_rows == r.failed_rows + r.passed_rows for r in run)
