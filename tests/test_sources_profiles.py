@@ -224,3 +224,14 @@ def test_catalog_profiles_keep_tables_apart(spark):
               PR.profile_tables(spark, {"a": a, "b": b}, approx=True).collect()}
     assert (approx[("a", "id")].unique_count, approx[("b", "id")].unique_count) == (3, 1)
     assert approx[("b", "id")].sample_values == ["1"]
+
+
+def test_command_line_validates_and_profiles(spark, sf_small, capsys):
+    from assayer.cli import main
+
+    assert main(["validate", "--data", sf_small, "--tables", "transactions,customers,employees,table_a,table_b,"
+                 "overdue_loan_payments,transaction_summary", "--limit", "400"]) == 0
+    out = capsys.readouterr().out
+    assert "r_edge_002" in out and "invalid regular expression" in out
+    assert main(["profile", "--data", sf_small, "--table", "customers", "--approx"]) == 0
+    assert "customer_id" in capsys.readouterr().out
