@@ -30,10 +30,8 @@ from assayer.llm.storage import stored
 
 COORDINATES = 256
 POSTINGS, STEPS = 20, 3
-#: Signatures keep four bits of every minimum, 16 to a 64-bit integer.
-LONGS = COORDINATES // 16
-#: Four standard deviations of the share of equal minima, at a similarity of 0.8.
-SLACK = 0.1
+#: Short signatures keep one bit of every minimum.
+LONGS = COORDINATES // 64
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _random = np.random.RandomState(20_011)
@@ -79,7 +77,7 @@ def signature(hashes: np.ndarray) -> np.ndarray:
 
 def _signatures(docs: DataFrame, size: int) -> DataFrame:
     """Per document with words: set size, hash of the set, postings, short signature."""
-    shifts = np.arange(0, 64, 4, dtype=np.uint64)
+    shifts = np.arange(64, dtype=np.uint64)
     salts = np.arange(1, POSTINGS + 1, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,8 +93,8 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
                     key = (key ^ step) * np.uint64(0x9E3779B97F4A7C15)
                     key ^= key >> np.uint64(31)
                 posts.append(key.view(np.int64))
-                mixed = (low * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(60)
-                bits.append((mixed.reshape(LONGS, 16) << shifts).sum(axis=1, dtype=np.uint64).view(np.int64))
+                mixed = (low * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(63)
+                bits.append((mixed.reshape(LONGS, 64) << shifts).sum(axis=1, dtype=np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(posts, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "set_key", "posts", "bits"],
@@ -106,26 +104,30 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _collisions(a: Column, b: Column) -> Column:
-    """Number of coordinates whose four bits are equal."""
+    """Number of coordinates whose bits are equal."""
     different = F.lit(0)
     for i in range(LONGS):
-        x = a[i].bitwiseXOR(b[i])
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        different = different + F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+        different = different + F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i))))
     return F.lit(COORDINATES) - different
 
 
+def _least_collisions(percent: int) -> int:
+    """What a similar enough pair reaches but for four standard deviations.
+
+    Equal minima have equal bits, and so have half of the others.
+    """
+    equal = (1 + percent / 100) / 2
+    return int(COORDINATES * equal - 4 * (COORDINATES * equal * (1 - equal)) ** 0.5)
+
+
 def _close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs whose signatures collide often enough, with the number of collisions."""
-    share = percent / 100 - SLACK
-    least = int(COORDINATES * (share + (1 - share) / 16))
     short = sets.select("doc_id", "bits")
     return (
         pairs.join(short.withColumnsRenamed({"doc_id": "a", "bits": "bits_a"}), "a")
         .join(short.withColumnsRenamed({"doc_id": "b", "bits": "bits_b"}), "b")
         .select("a", "b", _collisions(F.col("bits_a"), F.col("bits_b")).alias("collisions"))
-        .where(F.col("collisions") >= least)
+        .where(F.col("collisions") >= _least_collisions(percent))
     )
 
 
@@ -150,6 +152,42 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
 
 
+def _links_across(shared: DataFrame, groups: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between documents of one posting list that are in different components.
+
+    In a large group of copies there are many pairs just below the limit. They
+    are told apart inside the join, so that only links come out of it.
+    """
+    label = F.coalesce("component", "doc_id").alias("label")
+    labelled = shared.select("post", "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left").select("post", "doc_id", label)
+    mixed = labelled.groupBy("post").agg(F.min("label").alias("main"), F.max("label").alias("other")).where("main <> other")
+    lists = stored(labelled.join(mixed.select("post", "main"), "post").join(sets, "doc_id"), "open-postings")
+
+    def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """All members of the lists, and those outside each list's main component."""
+        return rows, rows.where("label <> main").select(*[F.col(c).alias(f"{c}_x") for c in rows.columns])
+
+    apart = (
+        (F.col("post") == F.col("post_x")) & (F.col("label") != F.col("label_x"))
+        & ((F.col("label") == F.col("main")) | (F.col("doc_id") < F.col("doc_id_x")))
+        & (_collisions(F.col("bits"), F.col("bits_x")) >= _least_collisions(percent))
+    )
+    some, others = sides(lists)
+    close = some.join(others, apart, "left_semi").select("doc_id").union(others.join(some, apart, "left_semi").select("doc_id_x")).distinct()
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingle_hashes(text.as_py(), size).view(np.int64) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "shingles"])
+
+    full = docs.select("doc_id", "text").join(close, "doc_id", "left_semi").mapInArrow(hashed, "doc_id bigint, shingles array<bigint>")
+    some, others = sides(stored(lists.join(full, "doc_id"), "close-postings"))
+    first_list = F.array_min(F.array_intersect("posts", "posts_x")) == F.col("post")
+    both = F.size(F.array_intersect("shingles", "shingles_x"))
+    linked = (100 + percent) * both >= percent * (F.size("shingles") + F.size("shingles_x"))
+    return some.join(others, apart & first_list & linked).select(F.col("doc_id").alias("a"), F.col("doc_id_x").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Each document's set size, component and whether it is the one to keep.
 
@@ -183,17 +221,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     links = stored(copies.union(_confirmed(nearest, texts, shingle_words, percent)), "links")
     groups = stored(connected_components(links), "components")
 
-    # Whoever still meets across components.
-    labelled = shared.select("post", "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left").select("post", "doc_id", F.coalesce("component", "doc_id").alias("label"))
-    mixed = labelled.groupBy("post").agg(F.min("label").alias("main"), F.max("label").alias("other")).where("main <> other")
-    open_lists = stored(labelled.join(mixed.select("post", "main"), "post"), "open-postings")
-    apart = open_lists.where("label <> main").select("post", F.col("doc_id").alias("x"), F.col("label").alias("label_x"))
-    across = (
-        open_lists.join(apart, "post")
-        .where((F.col("label") != F.col("label_x")) & ((F.col("label") == F.col("main")) | (F.col("doc_id") < F.col("x"))))
-        .select(F.least("doc_id", "x").alias("a"), F.greatest("doc_id", "x").alias("b")).distinct()
-    )
-    more = stored(_confirmed(_close(across, sets, percent), texts, shingle_words, percent), "links")
+    more = stored(_links_across(shared, groups, sets, texts, shingle_words, percent), "links")
     if not more.isEmpty():
         groups = stored(connected_components(links.union(more)), "components")
 
