@@ -11,6 +11,7 @@ from collections.abc import Callable
 from functools import reduce
 from operator import add
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,9 +61,11 @@ def function_exists(spark: SparkSession, name: str) -> bool:
     if (name or "").strip().upper() in STAT_FUNCTIONS:
         return True
     try:
-        return spark.catalog.functionExists(name.strip())
-    except Exception:
-        return False
+        # Scalar functions exist too, but can't stand alone in an aggregate.
+        spark.range(0).agg(F.call_function(name.strip(), F.col("id")))
+        return True
+    except AnalysisException as error:
+        return (error.getCondition() or "").startswith("DATATYPE_MISMATCH")
 
 
 def stat_column(spark: SparkSession, function: str | None, col: Column) -> Column:

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from assayer.jobs.common import banking_catalog
 from assayer.plans import report as RP
 from assayer.plans.rules import rules_from_catalog
-from assayer.plans.suite import run_rules
+from assayer.plans.suite import run_rules_isolated
 from assayer.session import new_work_dir
 
 
 def core_run(spark: SparkSession, data_dir: str):
     tables = banking_catalog(spark, data_dir)
     rules = rules_from_catalog(tables.table("rule_catalog"), rule_set="core")
-    return tables, rules, run_rules(spark, tables, rules)
+    return tables, rules, run_rules_isolated(spark, tables, rules)
 
 
 def store_core_results(spark: SparkSession, data_dir: str, path: str | None = None, run_id: str = "run-core",

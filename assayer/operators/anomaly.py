@@ -4,13 +4,14 @@ The model is the median and the median absolute deviation (MAD) of a value
 within each peer group (for transactions: channel and currency), learned
 with ``percentile_approx``, whose state per group is bounded and merges
 map-side, so a group holding a third of the rows costs no more than others.
-The model has one row per group; it is broadcast back to the rows only after
-a row-count check, so scoring never shuffles the rows by group.
+Groups with fewer than ``min_rows`` values are judged against all rows
+together, since they are too small to have a norm of their own. A NULL in a
+group column forms a group like any other value.
 A row's modified z-score is 0.6745 * (x - median) / MAD; above the threshold
 (3.5 by default) it is flagged. Amounts are compared on a signed log scale,
 so that refunds and very large payments are judged by their magnitude.
 Groups whose MAD is zero fall back to the mean absolute deviation (scaled by
-1.2533), and groups with fewer than ``min_rows`` values are not scored.
+1.2533).
 """
 
 from __future__ import annotations
@@ -20,21 +21,6 @@ from pyspark.sql import functions as F
 
 CONSISTENCY = 0.6745
 MEAN_AD_SCALE = 1.2533
-MAX_BROADCAST_GROUPS = 100_000
-
-
-def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_GROUPS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The check reads at most ``max_rows + 1`` rows; a side that passes is
-    rebuilt from those rows, so the broadcast holds exactly what was counted.
-    Beyond the bound the join stays a shuffle join (with adaptive skew
-    handling), never an unbounded broadcast.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
 def signed_log(col: Column) -> Column:
@@ -43,15 +29,23 @@ def signed_log(col: Column) -> Column:
     return F.signum(x) * F.log1p(F.abs(x))
 
 
+def _beside(rows: DataFrame, model: DataFrame, groups: list[str]) -> DataFrame:
+    """Rows with their group's model; NULL matches NULL. Without groups the model is one row."""
+    renamed = model.withColumnsRenamed({g: f"_{g}" for g in groups})
+    same = F.lit(True)
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_{g}"))
+    return rows.join(renamed, same).drop(*[f"_{g}" for g in groups])
+
+
 def peer_model(df: DataFrame, groups: list[str], value: Column, accuracy: int = 10000) -> DataFrame:
     """Per group: rows, median, MAD and mean absolute deviation of ``value``."""
     x = df.select(*groups, value.alias("_x")).where(F.col("_x").isNotNull())
-    med = small_side(x.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"),
-                                            F.percentile_approx("_x", 0.5, accuracy).alias("median")))
-    dev = x.join(med, groups).select(*groups, F.abs(F.col("_x") - F.col("median")).alias("_d"))
-    spread = dev.groupBy(*groups).agg(F.percentile_approx("_d", 0.5, accuracy).alias("mad"),
-                                      F.avg("_d").alias("mean_ad"))
-    return small_side(med.join(spread, groups))
+    middle = x.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_x", 0.5, accuracy).alias("median"))
+    away = F.abs(F.col("_x") - F.col("median"))
+    return _beside(x, middle, groups).groupBy(*groups).agg(
+        F.first("n").alias("n"), F.first("median").alias("median"),
+        F.percentile_approx(away, 0.5, accuracy).alias("mad"), F.avg(away).alias("mean_ad"))
 
 
 def flag_unusual(df: DataFrame, groups: list[str], value: Column, keep: list[str], threshold: float = 3.5,
@@ -60,13 +54,14 @@ def flag_unusual(df: DataFrame, groups: list[str], value: Column, keep: list[str
 
     Output: ``keep`` columns, the groups, score (signed), median and spread.
     """
-    model = peer_model(df, groups, value)
-    scored = df.select(*keep, *[c for c in groups if c not in keep], value.alias("_x")).join(model, groups)
+    fields = ["median", "mad", "mean_ad"]
+    everyone = peer_model(df, [], value).select(F.struct(*fields).alias("_all"))
+    model = peer_model(df, groups, value).join(everyone).select(
+        *groups, F.when(F.col("n") >= min_rows, F.struct(*fields)).otherwise(F.col("_all")).alias("_m")).select(*groups, "_m.*")
+    columns = [*keep, *[c for c in groups if c not in keep]]
+    scored = _beside(df.select(*columns, value.alias("_x")).where(F.col("_x").isNotNull()), model, groups)
     scale = (F.when(F.col("mad") > 0, F.col("mad") / F.lit(CONSISTENCY))
              .when(F.col("mean_ad") > 0, F.col("mean_ad") * F.lit(MEAN_AD_SCALE)))
     score = (F.col("_x") - F.col("median")) / scale
-    return (scored.where((F.col("n") >= min_rows) & F.col("_x").isNotNull())
-            .withColumn("score", score)
-            .where(F.abs(F.col("score")) > F.lit(threshold))
-            .select(*keep, *[c for c in groups if c not in keep], "score", "median",
-                    scale.alias("spread")))
+    return scored.withColumn("score", score).where(F.abs("score") > threshold).select(
+        *columns, "score", "median", scale.alias("spread"))

@@ -152,7 +152,7 @@ def latest_versions(df: DataFrame, key: str, order_col: str, value_col: str) ->
     per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order_col)).alias("_latest"),
         F.count(F.lit(1)).alias("deliveries"),
-        (F.count_distinct(v) + F.max(F.when(v.isNull(), 1).otherwise(0))).alias("_versions"),
+        (F.coalesce(F.min(v) != F.max(v), F.lit(False)) | (F.count(v).between(1, F.count(F.lit(1)) - 1))).alias("value_changed"),
     )
     return per_key.select(key, *[F.col(f"_latest.{c}").alias(c) for c in cols], "deliveries",
-                          (F.col("_versions") > 1).alias("value_changed"))
+                          "value_changed")

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+from pyspark import errors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -160,6 +161,12 @@ def run_catalog(spark: SparkSession, tables: TableCatalog, catalog: DataFrame, r
     return run_rules(spark, tables, rules, primary_table=primary_table)
 
 
+# What a rule's own definition or the data it reads can raise while running.
+RULE_ERRORS = (
+    errors.AnalysisException, errors.ArithmeticException, errors.ArrayIndexOutOfBoundsException,
+    errors.DateTimeException, errors.IllegalArgumentException, errors.NumberFormatException, errors.SparkRuntimeException,
+)
+
 SUITE_SCHEMA = (
     "rule_id string, rule_set string, rule_name string, rule_type string, severity string, status string, "
     "total_rows bigint, failed_rows bigint, passed_rows bigint, table1_stat string, table2_stat string, "
@@ -173,19 +180,20 @@ def run_rules_isolated(spark: SparkSession, tables: TableCatalog, rules: list[Ru
 
     Validation catches what can be known before running. Some failures only
     happen on the data (an ANSI arithmetic error in a side filter, say) and
-    would stop the shared job. Here the shared job runs first; if it fails,
-    each rule runs on its own and only the failing ones are reported as
-    ERROR. Only the result rows (one per rule) come to the driver.
+    would stop the shared job. The rules of a job that fails so are halved and
+    run again until the failing ones are alone; those are reported as ERROR.
+    Errors that are not about a rule or its data, such as a lost cluster, are
+    raised. Only the result rows (one per rule) come to the driver.
     """
-    try:
-        rows = run_rules(spark, tables, rules, primary_table).collect()
-    except Exception:
-        rows = []
-        for rule in rules:
-            try:
-                rows.extend(run_rules(spark, tables, [rule], primary_table).collect())
-            except Exception as exc:
-                message = f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"
-                rows.append((rule.rule_id, rule.rule_set, rule.rule_name, rule.rule_type, rule.severity, C.ERROR,
-                             0, 0, 0, None, None, message))
-    return spark.createDataFrame([tuple(r) for r in rows], SUITE_SCHEMA)
+    def run(some: list[RuleSpec]) -> list[tuple]:
+        try:
+            return [tuple(r) for r in run_rules(spark, tables, some, primary_table).collect()]
+        except RULE_ERRORS as error:
+            if len(some) > 1:
+                half = len(some) // 2
+                return run(some[:half]) + run(some[half:])
+            rule, text = some[0], str(error).strip().split("\n")[0]
+            return [(rule.rule_id, rule.rule_set, rule.rule_name, rule.rule_type, rule.severity, C.ERROR,
+                     0, 0, 0, None, None, f"{type(error).__name__}: {text}")]
+
+    return spark.createDataFrame(run(rules), SUITE_SCHEMA)

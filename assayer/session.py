@@ -15,12 +15,14 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster this setting names shared storage that every executor can
     reach; lineage cuts, stream checkpoints and result tables live there.
-    Only when the session leaves it unset (a local run or a test) is a fresh
-    folder created and registered, so that later calls agree on it.
+    Only when a local session leaves it unset is a fresh folder created and
+    registered, so that later calls agree on it; on a cluster that is an error.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="assayer-")
     spark.conf.set(CHECKPOINT_CONF, local)
     spark.sparkContext.setCheckpointDir(local)

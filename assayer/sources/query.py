@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
-from assayer.sources.tables import TableCatalog
+from assayer.sources.tables import DEFAULT_SCHEMAS, TableCatalog
 
 
 def source_query(spark: SparkSession, tables: TableCatalog, sql: str, args: dict | None = None) -> DataFrame:
     """Run SQL text against the catalog's tables, each exposed as a temporary view.
 
-    Parameters go through Spark's named-parameter binding (``:name``), never
+    A table may be named with a default schema in front, as in rules
+    (``public.transactions``). Parameters go through Spark's named-parameter binding (``:name``), never
     by pasting values into the text.
     """
     tables.register_views()
+    schemas, names = ("|".join(map(re.escape, sorted(filter(None, some)))) for some in (DEFAULT_SCHEMAS, tables.names()))
+    # Quoted text is matched first, and left as it is.
+    named = re.compile(rf"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")|(?<![\w.])(?:{schemas})\.(?=(?:{names})\b)""", re.IGNORECASE)
+    sql = named.sub(lambda m: m[1] or "", sql)
     return spark.sql(sql, args=args) if args else spark.sql(sql)
 
 

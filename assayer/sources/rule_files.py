@@ -27,9 +27,11 @@ def read_rule_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per rule of every rule set file under ``path``.
 
     rule_type comes from ``rule_type``, else ``type``; severity defaults to
-    error and enabled to true; rule_set is the file's set name.
+    error and enabled to true; rule_set is the file's set name. A file that is
+    no JSON, or holds a value of another type, stops the read with an error
+    that names it.
     """
-    sets = spark.read.schema(RULE_FILE_SCHEMA).option("multiLine", True).json(path)
+    sets = spark.read.schema(RULE_FILE_SCHEMA).option("multiLine", True).option("mode", "FAILFAST").json(path)
     rules = sets.select(F.col("name").alias("rule_set"), F.explode("rules").alias("r"))
     r = F.col("r")
     return rules.select(

@@ -10,7 +10,7 @@ validation reads; each micro-batch then runs the per-file checks of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,11 +20,16 @@ from assayer.streaming.checks import _start
 from assayer.streaming.sinks import read_log, write_batch
 
 
+def decoded_name(name: Column) -> Column:
+    """A file's name as users see it; Spark reports it percent-encoded."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def landing_files(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
     """(file_name, value) for each new file in ``landing``."""
     return (spark.readStream.format("text").option("wholetext", True)
             .option("maxFilesPerTrigger", int(max_files_per_trigger)).load(landing)
-            .select(F.col("_metadata.file_name").alias("file_name"), "value"))
+            .select(decoded_name(F.col("_metadata.file_name")).alias("file_name"), "value"))
 
 
 def file_lines(files: DataFrame) -> DataFrame:

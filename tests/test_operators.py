@@ -226,7 +226,7 @@ def test_unusual_values_are_flagged_per_peer_group(spark):
     rows += [(400 + i, "ONLINE", 1.0) for i in range(5)]
     df = spark.createDataFrame(rows, "id int, channel string, amount double")
     flagged = {r.id for r in flag_unusual(df, ["channel"], F.col("amount"), keep=["id"]).collect()}
-    assert flagged == {100, 300}
+    assert flagged == {100, 300, 400, 401, 402, 403, 404}  # the last five are few, and far from everyone else
 
 
 def value_spread(v: pd.Series) -> float:
@@ -296,3 +296,12 @@ def test_continuity_on_dates_and_zone_free_timestamps(spark):
     ntz = spark.createDataFrame([(t0,), (t0 + dt.timedelta(seconds=10),), (t0 + dt.timedelta(seconds=21),)],
                                 "ts timestamp_ntz")
     assert one(K.check_time_gaps(ntz, "ts", 10)) == (3, 1, 2, "FAIL")
+
+
+def test_unusual_values_in_null_and_small_groups_are_flagged(spark):
+    from assayer.operators.anomaly import flag_unusual
+
+    rows = [(i, "pos", 100.0 + i % 9) for i in range(200)] + [(900 + i, None, 100.0 + i % 9) for i in range(40)]
+    rows += [(1, "pos", None), (2000, None, 1e9), (2001, "rare", 1e9), (2002, "rare", 103.0)]
+    df = spark.createDataFrame(rows, "id long, channel string, amount double")
+    assert {r.id for r in flag_unusual(df, ["channel"], F.col("amount"), keep=["id"]).collect()} == {2000, 2001}

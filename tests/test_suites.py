@@ -21,37 +21,33 @@ CODE = r"^EMP-\d{5}$"
 
 @pytest.fixture(scope="module")
 def seed(spark):
-    """Eight-row style seed tables (made up for the test) with known outcomes."""
-    d = Decimal
+    """Small tables made up for the test, half good and half bad in most columns."""
+    def frame(schema: str, *rows: tuple):
+        return spark.createDataFrame(list(rows), schema)
+
+    def money(*amounts: str) -> list[Decimal]:
+        return [Decimal(a) for a in amounts]
+
+    amounts = money("100", "99.99", "10000", "10000.01", "-5", "640", "2500", "0")
+    people = [
+        ("an.tran@mail.vn", "0987000111", 18), ("two@@signs.vn", "84987000111", 100), ("b_le+x@shop.example.net", "+84 977123450", 44),
+        ("space in@mail.vn", "0 987000111", 51), ("c%1@y-z.io", "+849011223344", 67), ("dot@end.", "098700", 23),
+        ("D.Pham@x.y.z.org", "+84-977123450", 39), ("@start.vn", "none", 72),
+    ]
+    ledger = list(zip(["HUE001", "DLT002", "VTU003", "NTR004", "QNH005"], money("320.50", "75", "990", "12.25", "4100")))
     tables = {
-        "transactions": spark.createDataFrame(
-            [(i + 1, d(a)) for i, a in enumerate(["500", "50", "7500", "15000", "1000", "25", "9999", "10001"])],
-            "transaction_id int, amount_usd decimal(10,2)"),
-        "customers": spark.createDataFrame(
-            list(zip(range(1, 9),
-                     ["user@example.com", "user@.com", "valid.email@domain.com", "invalid-email",
-                      "test@company.co.uk", "no-at-sign.com", "good@test.org", "bad@"],
-                     ["+84 912345678", "0912 345 678", "123456", "+84987654321", "0901234567", "not-a-number",
-                      "+84 123 456 789", "090123456789012"],
-                     [25, 30, 35, 28, 32, 29, 27, 31])),
-            "customer_id int, email string, phone string, age int"),
-        "employees": spark.createDataFrame(
-            [(i, f"EMP-{i:05d}") for i in [1, 2, 3, 5, 6, 7, 9, 10]], "id int, employee_code string"),
-        "table_a": spark.createDataFrame(
-            [(1, "HCM001", d("1000")), (2, "HN001", d("1500")), (3, "DN001", d("2000")), (4, "CT001", d("1200")),
-             (5, "HP001", d("1800"))], "id int, branch_code string, amount decimal(10,2)"),
-        "table_b": spark.createDataFrame(
-            [(1, "HCM001", d("1000")), (2, "HN001", d("1500")), (3, "DN001", d("2000")), (4, "CT001", d("1200")),
-             (5, "HCM002", d("1300"))], "id int, branch_code string, total decimal(10,2)"),
-        "overdue_loan_payments": spark.createDataFrame(
-            [("50001", d("1000"), d("200"), d("300"), d("50")), ("60002", d("1200"), d("250"), d("400"), d("60")),
-             ("70003", d("800"), d("150"), d("200"), d("30")), ("80004", d("1500"), d("300"), d("500"), d("100")),
-             ("90005", d("900"), d("180"), d("250"), d("40"))],
+        "transactions": frame("transaction_id int, amount_usd decimal(10,2)", *enumerate(amounts, 1)),
+        "customers": frame("customer_id int, email string, phone string, age int", *[(i, *p) for i, p in enumerate(people, 1)]),
+        "employees": frame("id int, employee_code string", *[(i, f"EMP-{i:05d}") for i in (1, 2, 4, 5, 6, 8, 9, 10)]),
+        "table_a": frame("id int, branch_code string, amount decimal(10,2)", *[(i, *x) for i, x in enumerate(ledger, 1)]),
+        "table_b": frame("id int, branch_code string, total decimal(10,2)",
+                         *[(i, *x) for i, x in enumerate([*ledger[:4], ("VLG009", Decimal("8"))], 1)]),
+        "overdue_loan_payments": frame(
             "contract_nbr string, overdue_principal_payment decimal(10,2), overdue_principal_penalty decimal(10,2), "
-            "overdue_interest_payment decimal(10,2), overdue_interest_penalty decimal(10,2)"),
-        "transaction_summary": spark.createDataFrame(
-            [("50001", d("1550")), ("60002", d("1910")), ("70003", d("1200")), ("80004", d("2400")),
-             ("90005", d("1400"))], "contract_nbr string, repayment_amount decimal(10,2)"),
+            "overdue_interest_payment decimal(10,2), overdue_interest_penalty decimal(10,2)",
+            ("L1", *money("700", "70", "30", "0")), ("L2", *money("410", "0", "90", "10")), ("L3", *money("0", "0", "0", "25"))),
+        "transaction_summary": frame("contract_nbr string, repayment_amount decimal(10,2)",
+                                     *zip(["L1", "L2", "L3"], money("800", "510", "20"))),
     }
     return TableCatalog(spark, tables)
 
@@ -99,7 +95,7 @@ def by_id(df):
 def test_rule_set_a_golden(spark, seed):
     res = by_id(run_rules(spark, seed, RULE_SET_A))
     assert {k: (r.total_rows, r.failed_rows, r.passed_rows, r.status) for k, r in res.items()} == EXPECTED_A
-    assert (res["rule_006"].table1_stat, res["rule_006"].table2_stat) == ("8410.00", "8460.00")
+    assert (res["rule_006"].table1_stat, res["rule_006"].table2_stat) == ("1335.00", "1330.00")
 
 
 def test_suite_equals_rules_run_one_at_a_time(spark, seed):
@@ -131,12 +127,12 @@ def test_invalid_regex_and_unknown_type_stay_isolated(spark, seed):
 def test_alternative_parameter_names_are_honoured(spark, seed):
     r = rule("alt", "different_statistical_comparison", "table_a", "amount",
              {"comparison_operator": "=",
-              "table1": {"table": "table_a", "schema_name": "public", "filter_condition": "branch_code = 'HCM001'",
+              "table1": {"table": "table_a", "schema_name": "public", "filter_condition": "branch_code = 'HUE001'",
                          "statistical_function1": "SUM"},
-              "table2": {"table": "table_b", "column": "total", "filter": "branch_code = 'HCM001'",
+              "table2": {"table": "table_b", "column": "total", "filter": "branch_code = 'HUE001'",
                          "function": "SUM"}})
     row = by_id(run_rules(spark, seed, [r]))["alt"]
-    assert (row.status, row.table1_stat, row.table2_stat) == ("PASS", "1000.00", "1000.00")
+    assert (row.status, row.table1_stat, row.table2_stat) == ("PASS", "320.50", "320.50")
 
 
 def test_validation_reports_each_problem(spark, seed):
@@ -256,3 +252,46 @@ def test_catalog_errors_are_exactly_the_broken_rules(spark, sf_small):
     run = suites.all_catalog_rules(spark, sf_small).collect()
     assert {r.rule_id for r in run if r.status == "ERROR"} == problems
     assert all(r.total_rows == r.failed_rows + r.passed_rows for r in run)
+
+
+def test_complex_rules_match_ids_exactly(spark, seed):
+    rules = [rule("r1", "value_range", "customers", "age", {"min_value": 18}), rule("r-2", "value_range", "customers", "age", {"min_value": 90})]
+    complex_df = spark.createDataFrame(
+        [("c1", "r1 OR r9", ["r1"], True), ("c2", "R1 AND r1", ["R1"], True), ("c3", "NOT(r-2)", ["r-2"], True), ("c4", "r1 r-2", ["r1"], True)],
+        "complex_id string, expression string, member_ids array<string>, enabled boolean")
+    verdicts = {r.complex_id: r.status for r in complex_verdicts(spark, complex_df, run_rules(spark, seed, rules)).collect()}
+    assert verdicts == {"c1": "PASS", "c2": "ERROR", "c3": "PASS", "c4": "ERROR"}
+
+
+def test_validation_refuses_scalar_functions_and_broken_steps(spark, seed):
+    sides = {"table1": {"table": "table_a"}, "table2": {"table": "table_b"}}
+    rules = [rule("scalar", "same_statistical_comparison", "table_a", "branch_code", {"function": "upper", **sides}),
+             rule("known", "same_statistical_comparison", "table_a", "branch_code", {"function": "approx_count_distinct", **sides}),
+             rule("half", "data_continuity", "employees", "id", {"increment": 1.5})]
+    assert {r.rule_id: r.runnable for r in validate_rules(spark, seed, rules).collect()} == {"scalar": False, "known": True, "half": False}
+
+
+def test_user_sql_may_name_the_default_schema(spark, seed):
+    from assayer.sources.query import source_query
+
+    row = source_query(spark, seed, "SELECT count(*) AS n, 'public.customers' AS t FROM public.customers WHERE age > 50").first()
+    assert (row.n, row.t) == (4, "public.customers")
+
+
+def test_damaged_inputs_raise_instead_of_vanishing(spark, tmp_path):
+    from assayer.sources.rule_files import read_rule_files
+    from assayer.streaming.sinks import read_log, write_batch
+
+    log = str(tmp_path / "log")
+    assert read_log(spark, log, "a int").count() == 0
+    write_batch(spark.createDataFrame([(1,)], "a int"), log, 0)
+    assert read_log(spark, log, "a int").count() == 1
+    (tmp_path / "log" / "batch_id=0" / "part-broken.parquet").write_bytes(b"not parquet at all")  # damaged on purpose
+    with pytest.raises(Exception, match="(?i)parquet"):
+        read_log(spark, log, "a int").collect()
+    (tmp_path / "rules").mkdir()
+    (tmp_path / "rules" / "good.json").write_text('{"name": "s", "rules": [{"id": "a"}]}')
+    assert read_rule_files(spark, str(tmp_path / "rules")).count() == 1
+    (tmp_path / "rules" / "bad.json").write_text('{"name": "s", "rules": [')
+    with pytest.raises(Exception):
+        read_rule_files(spark, str(tmp_path / "rules")).collect()
