@@ -61,17 +61,14 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with the quality labels that a model may be fitted on."""
-    usable = labels.where(~held_out()).select("doc_id", "quality")
-    return docs.select("doc_id", "text").join(usable, "doc_id")
+def fitted_quality_model(spark: SparkSession, folder: str) -> quality_model.QualityModel:
+    """The quality model of a folder's documents and labels."""
+    return quality_model.fit_quality_model(_table(spark, folder, "documents"), _table(spark, folder, "labels").where(~held_out()))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score of every document."""
-    docs = _table(spark, folder, "documents")
-    model = quality_model.fit_quality_model(labelled_documents(docs, _table(spark, folder, "labels")))
-    scored = quality_model.score_quality(docs, model)
+    scored = quality_model.score_quality(_table(spark, folder, "documents"), fitted_quality_model(spark, folder))
     return scored.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 
 

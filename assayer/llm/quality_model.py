@@ -73,21 +73,23 @@ def _logistic(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> tuple[float, fl
     return float(w[0] / scale), float(w[1])
 
 
-def fit_quality_model(labelled: DataFrame, sample: int = 3000, max_chars: int = 20_000, dictionary_bytes: int = 112_640) -> QualityModel:
-    """Fit on labelled texts: columns ``doc_id``, ``text`` and ``quality`` (1 good, 0 bad).
-
-    At most ``sample`` texts of each label are used, the same ones every time,
-    none longer than ``max_chars``; so the driver never holds more than
-    ``2 * sample * max_chars`` characters. Each half of them is scored with
-    dictionaries built from the other half to fit the curve; the final
-    dictionaries are built from all. Rows with a null are left out. With only
-    one label, every text gets that label's score.
+def fit_quality_model(docs: DataFrame, labels: DataFrame, sample: int = 3000, max_chars: int = 20_000, dictionary_bytes: int = 112_640) -> QualityModel:
+    """Fit on the texts of ``docs`` that ``labels`` calls good (``quality`` 1) or bad (0).
+
+    At most ``sample`` documents of each label are used, the same ones every
+    time, and of those only texts of up to ``max_chars``; so the driver never
+    holds more than ``2 * sample * max_chars`` characters. Each half of them is
+    scored with dictionaries built from the other half to fit the curve; the
+    final dictionaries are built from all. Rows with a null are left out. With
+    only one label, every text gets that label's score.
     """
-    usable = labelled.where(F.col("text").isNotNull() & F.col("quality").isin(0, 1) & (F.length("text") <= max_chars))
-    texts: dict[int, list[str]] = {}
-    for label in (0, 1):
-        rows = usable.where(F.col("quality") == label).select("text", F.xxhash64("doc_id").alias("h")).orderBy("h", "text").limit(sample)
-        texts[label] = [r["text"] for r in rows.collect()]
+    mark = F.xxhash64("doc_id").alias("mark")
+    known = [labels.where((F.col("quality") == label) & F.col("doc_id").isNotNull()).select("doc_id", "quality", mark).distinct() for label in (0, 1)]
+    chosen = known[0].orderBy("mark").limit(sample).union(known[1].orderBy("mark").limit(sample))
+    # The documents are read past this short list, and not shuffled.
+    found = docs.where(F.length("text") <= max_chars).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = found.groupBy("mark", "doc_id", "quality").agg(F.min("text").alias("text")).collect()
+    texts: dict[int, list[str]] = {label: [r["text"] for r in sorted(rows, key=lambda r: r["mark"]) if r["quality"] == label] for label in (0, 1)}
     whole = _dictionaries(texts[1], texts[0], dictionary_bytes)
     if not texts[0] or not texts[1]:
         return QualityModel(*whole, 0.0, 4.0 if texts[1] else -4.0 if texts[0] else 0.0)

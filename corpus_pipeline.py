@@ -23,9 +23,7 @@ def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     The model is fitted on the raw documents: the rules leave few bad ones.
     """
-    raw, labels = (spark.read.parquet(f"{sf_dir}/{name}.parquet") for name in ("documents", "labels"))
-    model = quality_model.fit_quality_model(jobs.labelled_documents(raw, labels))
-    return quality_model.good_documents(docs, model, jobs.GOOD_SCORE)
+    return quality_model.good_documents(docs, jobs.fitted_quality_model(spark, sf_dir), jobs.GOOD_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -123,9 +123,9 @@ def test_scores_tell_held_out_texts_apart(spark):
     good, bad = invented(draw, 80), [w + draw.choice(["$$$", "***"]) for w in invented(draw, 80)]
     texts = [(i, " ".join(draw.choices(good if i % 3 else bad, k=draw.randint(30, 200))), int(i % 3 > 0)) for i in range(400)]
     table = spark.createDataFrame([*texts, (900, None, 1), (901, "x", None), (902, "", 0)], "doc_id long, text string, quality int")
-    model = quality_model.fit_quality_model(table.where("doc_id % 4 > 0"))
+    model = quality_model.fit_quality_model(table, table.where("doc_id % 4 > 0"))
     found = {r["doc_id"]: r["score"] for r in quality_model.score_quality(table.where("doc_id % 4 = 0"), model).collect()}
     right = [(found[i] >= 0.5) == bool(q) for i, _, q in texts if i % 4 == 0]
     assert sum(right) >= 0.95 * len(right) and 0 <= found[900] <= 1
-    assert quality_model.fit_quality_model(table.where("quality = 1")).score("x") > 0.5
-    assert quality_model.fit_quality_model(table.limit(0)).score("x") == 0.5
+    assert quality_model.fit_quality_model(table, table.where("quality = 1")).score("x") > 0.5
+    assert quality_model.fit_quality_model(table, table.limit(0)).score("x") == 0.5
