@@ -91,7 +91,9 @@ def _ledger(docs: DataFrame) -> DataFrame:
         windows.alias("windows"),
     )
     repeats = F.when(F.size(F.array_distinct("windows")) < F.size("windows"), _covered_words(F.col("windows"))).otherwise(0)
-    bits = F.lit(0).cast("long")
+    # Adds nothing, but keeps Spark from moving a filter on the bits below the
+    # measurements, where it would measure every text anew for each use.
+    bits = F.monotonically_increasing_id() * 0
     for i, condition in enumerate(RULES.values()):
         bits = bits.bitwiseOR(F.when(condition(), F.lit(1 << i)).otherwise(0).cast("long"))
     return measured.withColumn("n_repeat_words", repeats.cast("long")).drop("windows").withColumn("failed", bits)
