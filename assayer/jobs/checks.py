@@ -46,6 +46,20 @@ def transaction_id_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.check_duplicates(read(spark, data_dir, "transactions"), "transaction_id")
 
 
+def payments_booked_twice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One payment booked under two ids: the same customer, amount, day and branch."""
+    return C.repeat_results(read(spark, data_dir, "transactions"), "customer_id", "amount_usd", "transaction_date", "branch_code")
+
+
+def allowed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions are in a known currency, and repayments belong to a known contract."""
+    currency = C.check_allowed_values(read(spark, data_dir, "transactions"), "currency", ["USD", "VND", "EUR"])
+    contracts = read(spark, data_dir, "overdue_loan_payments").select("contract_nbr")
+    contract = C.check_allowed_values(read(spark, data_dir, "transaction_summary"), "contract_nbr", contracts)
+    return currency.select(F.lit("currency_list").alias("rule_id"), "*").unionByName(
+        contract.select(F.lit("contract_known").alias("rule_id"), "*"))
+
+
 def transaction_id_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction id unique; every row of a repeated id fails."""
     return C.check_unique(read(spark, data_dir, "transactions"), "transaction_id")
@@ -224,3 +238,27 @@ SELECT sum(amount_usd)::DECIMAL(38,2) AS sum_value, avg(amount_usd)::DOUBLE AS a
        stddev_samp(amount_usd) AS stddev_value, var_samp(amount_usd) AS variance_value
 FROM transactions
 """
+
+PAYMENTS_BOOKED_TWICE_SQL = """
+WITH g AS (SELECT count(*) AS n FROM transactions
+           WHERE customer_id IS NOT NULL AND amount_usd IS NOT NULL AND transaction_date IS NOT NULL AND branch_code IS NOT NULL
+           GROUP BY customer_id, amount_usd, transaction_date, branch_code),
+     c AS (SELECT 'duplicate_check' AS k, coalesce(sum(n), 0)::BIGINT AS t, coalesce(sum(n - 1), 0)::BIGINT AS f FROM g
+           UNION ALL
+           SELECT 'uniqueness_check', coalesce(sum(n), 0)::BIGINT, coalesce(sum(n) FILTER (WHERE n > 1), 0)::BIGINT FROM g)
+SELECT k AS rule_type, t AS total_rows, f AS failed_rows, t - f AS passed_rows,
+       CASE WHEN f = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM c
+"""
+
+ALLOWED_VALUES_SQL = """
+WITH c AS (SELECT 'currency_list' AS k, count(currency) AS t,
+                  count(*) FILTER (WHERE currency NOT IN ('USD', 'VND', 'EUR')) AS f FROM transactions
+           UNION ALL
+           SELECT 'contract_known', count(contract_nbr), count(*) FILTER (WHERE contract_nbr IS NOT NULL AND NOT EXISTS (
+                      SELECT 1 FROM overdue_loan_payments o WHERE o.contract_nbr = s.contract_nbr))
+           FROM transaction_summary s)
+SELECT k AS rule_id, t AS total_rows, f AS failed_rows, t - f AS passed_rows,
+       CASE WHEN f = 0 AND t > 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM c
+"""

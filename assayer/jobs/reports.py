@@ -12,6 +12,10 @@ from assayer.plans import report as RP
 from assayer.plans.rules import rules_from_catalog
 from assayer.plans.suite import run_rules_isolated
 from assayer.session import new_work_dir
+from assayer.sources.tables import TableCatalog
+
+#: Runs and the day (midnight UTC) before which their rows were created.
+PERIODS = {"r1": "2024-07-01", "r2": "2025-01-01", "r3": "2025-07-01", "r4": "2026-01-01"}
 
 
 def core_run(spark: SparkSession, data_dir: str):
@@ -37,6 +41,27 @@ def core_history(spark: SparkSession, data_dir: str, path: str, run_id: str) ->
     RP.append_history(results, path, run_id)
 
 
+def verdict_changes_by_period(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Run the core and table_a rules on the data as of four dates, and return what changed between runs.
+
+    Each run's results go to the history table at ``path``, from which the
+    changes are found. Branches are read whole in every run.
+    """
+    path = path or new_work_dir(spark, "history")
+    tables = banking_catalog(spark, data_dir)
+    catalog = tables.table("rule_catalog")
+    rules = [r for rule_set in ("core", "table_a") for r in rules_from_catalog(catalog, rule_set=rule_set)]
+    for run_id, until in PERIODS.items():
+        end = F.lit(dt.datetime.fromisoformat(until).replace(tzinfo=dt.timezone.utc))
+        seen = {}
+        for name in tables.names():
+            table = tables.table(name)
+            dated = "created_at" in table.columns and name not in ("branches", "rule_catalog")
+            seen[name] = table.where(F.col("created_at") < end) if dated else table
+        RP.append_history(run_rules_isolated(spark, TableCatalog(spark, seen), rules), path, run_id)
+    return RP.verdict_changes(RP.read_history(spark, path))
+
+
 def core_report(spark: SparkSession, data_dir: str, path: str | None = None, run_id: str = "report-core",
                 run_ts: dt.datetime | None = None) -> DataFrame:
     """Run the core set and its complex rules, write the report files, return the summary."""

@@ -112,7 +112,7 @@ def _batches(checks: list[RowCheck], batch_size: int, max_fields: int) -> list[l
     return out
 
 
-def _batch_aggregate(source: DataFrame, batch: list[RowCheck], count) -> DataFrame:
+def _batch_aggregate(source: DataFrame, batch: list[RowCheck], count, by: tuple[str, ...] = ()) -> DataFrame:
     """One aggregate for a batch: one count per distinct scope, one per check's failures."""
     aggs, rows, scopes = [], [], {}
     for chk in batch:
@@ -128,7 +128,7 @@ def _batch_aggregate(source: DataFrame, batch: list[RowCheck], count) -> DataFra
             F.col(f"f{i}").alias("failed_rows"),
             F.lit(chk.empty_passes).alias("empty_passes"),
         ))
-    return source.agg(*aggs).select(F.inline(F.array(*rows)))
+    return source.groupBy(*by).agg(*aggs).select(*by, F.inline(F.array(*rows)))
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -138,40 +138,46 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def evaluate(df: DataFrame, checks: list[RowCheck], batch_size: int = 48, max_fields: int = MAX_FIELDS) -> DataFrame:
+def evaluate(df: DataFrame, checks: list[RowCheck], batch_size: int = 48, max_fields: int = MAX_FIELDS,
+             by: tuple[str, ...] = ()) -> DataFrame:
     """Counts for many row-level checks on one table, one output row per check.
 
-    Output: check, total_rows, failed_rows, empty_passes (no status yet).
+    Output: check, total_rows, failed_rows, empty_passes (no status yet), for
+    each combination of the columns ``by`` if any are named.
     ``batch_size`` trades scans for generated-code size: compiling one
     aggregate grows faster than linearly with its width (a fixed cost per
     query), while each extra batch is one more scan of the checked columns.
     """
     if not checks:
         raise ValueError("no checks to evaluate")
-    return _union([_batch_aggregate(df, b, F.count_if) for b in _batches(checks, batch_size, max_fields)])
+    return _union([_batch_aggregate(df, b, F.count_if, by) for b in _batches(checks, batch_size, max_fields)])
 
 
-def evaluate_on_values(df: DataFrame, column: str, checks: list[RowCheck], batch_size: int = 256,
-                       max_fields: int = 1024) -> DataFrame:
+def evaluate_on_values(df: DataFrame, column: str, checks: list[RowCheck], by: tuple[str, ...] = ()) -> DataFrame:
     """Like ``evaluate`` for checks that read only ``column``, evaluated once per distinct value.
 
-    The column is first grouped by value (partial aggregation collapses
-    repeats map-side), then each check runs once per distinct value and is
-    weighted by that value's row count. For code-like columns carrying many
-    regular-expression rules this replaces rows x rules pattern matches by
-    distinct values x rules; in the worst case (all values distinct) it costs
-    one extra shuffle of the column. Every batch reads the same grouped
-    values, whose exchange Spark reuses.
+    The column is first grouped (partial aggregation collapses repeats
+    map-side), then each check runs once per value and is weighted by that
+    value's row count. For code-like columns carrying many regular-expression
+    rules this replaces rows x rules pattern matches by distinct values x
+    rules; in the worst case (all values distinct) it costs one extra shuffle
+    of the column.
     """
-    values = df.groupBy(F.col(column).alias(column)).agg(F.count(F.lit(1)).alias("_n"))
-
-    def weighted(cond):
-        return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("long")
-
-    return _union([_batch_aggregate(values, b, weighted) for b in _batches(checks, batch_size, max_fields)])
-
-
-def evaluate_table(df: DataFrame, checks: list[RowCheck], batch_size: int = 48, value_first_min: int = 8) -> DataFrame:
+    values = df.groupBy(*by, F.col(column).alias(column)).agg(F.count(F.lit(1)).alias("_n"))
+    if not by:  # an empty table still has a result, with zero counts
+        nothing = df.sparkSession.range(1).select(F.lit(None).cast(column_type(df, column)).alias(column), F.lit(0).alias("_n"))
+        values = values.unionByName(nothing)
+    outcomes = F.array(*[F.struct(
+        F.lit(chk.name).alias("check"), F.lit(chk.empty_passes).alias("empty_passes"),
+        F.when(chk.scope, F.col("_n")).otherwise(0).alias("total"),
+        F.when(chk.scope & chk.violation, F.col("_n")).otherwise(0).alias("failed")) for chk in checks])
+    return values.select(*by, F.inline(outcomes)).groupBy(*by, "check", "empty_passes").agg(
+        F.sum("total").alias("total_rows"), F.sum("failed").alias("failed_rows")
+    ).select(*by, "check", "total_rows", "failed_rows", "empty_passes")
+
+
+def evaluate_table(df: DataFrame, checks: list[RowCheck], batch_size: int = 48, value_first_min: int = 8,
+                   by: tuple[str, ...] = ()) -> DataFrame:
     """All row-level checks of one table: one shared scan, plus a value-first pass
     for each column that carries at least ``value_first_min`` costly checks."""
     by_column: dict[str, list[RowCheck]] = {}
@@ -182,12 +188,26 @@ def evaluate_table(df: DataFrame, checks: list[RowCheck], batch_size: int = 48,
     parts = []
     rowwise = [chk for chk in checks if (chk.column or "") not in heavy]
     if rowwise:
-        parts.append(evaluate(df, rowwise, batch_size))
+        parts.append(evaluate(df, rowwise, batch_size, by=by))
     for c in sorted(heavy):
-        parts.append(evaluate_on_values(df, c, by_column[c]))
+        parts.append(evaluate_on_values(df, c, by_column[c], by=by))
     return _union(parts)
 
 
+def breakdown(df: DataFrame, checks: list[RowCheck], dimensions: dict[str, Column]) -> DataFrame:
+    """Where failures sit: each check's counts per value of each dimension.
+
+    Returns rule_id, dimension, value, total_rows and failed_rows. NULL is a
+    value of its own; values without rows in a check's scope are left out.
+    """
+    named = F.array(*[F.struct(F.lit(name).alias("_dimension"), value.cast("string").alias("_value"))
+                      for name, value in dimensions.items()])
+    counts = evaluate_table(df.select("*", F.inline(named)), checks, by=("_dimension", "_value"))
+    return counts.where(F.col("total_rows") > 0).select(
+        F.col("check").alias("rule_id"), F.col("_dimension").alias("dimension"), F.col("_value").alias("value"),
+        "total_rows", "failed_rows")
+
+
 def run_check(df: DataFrame, check: RowCheck) -> DataFrame:
     """The standard one-row result of a single row-level check."""
     return with_status(evaluate(df, [check])).select(*RESULT_COLUMNS)
@@ -209,14 +229,18 @@ def check_type(df: DataFrame, column: str, expected_type: str) -> DataFrame:
     return run_check(df, type_check(df, column, expected_type))
 
 
-def repeat_counts(df: DataFrame, column: str) -> DataFrame:
+def repeat_counts(df: DataFrame, *columns: str) -> DataFrame:
     """One row: total non-null rows, surplus copies, and rows whose value repeats.
 
-    A single ``groupBy(value)`` does both: partial aggregation collapses hot
-    values map-side, so a key holding a third of the rows costs no more than
-    any other key.
+    With several columns a value is their combination, and rows with a NULL in
+    any of them are ignored. A single ``groupBy`` does it all: partial
+    aggregation collapses hot values map-side, so a key holding a third of the
+    rows costs no more than any other key.
     """
-    per_value = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    values = df.select(*[F.col(c).alias(f"v{i}") for i, c in enumerate(columns)])
+    for name in values.columns:
+        values = values.where(F.col(name).isNotNull())
+    per_value = values.groupBy(*values.columns).agg(F.count(F.lit(1)).alias("n"))
     return per_value.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_rows"),
         F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("surplus_rows"),
@@ -224,16 +248,42 @@ def repeat_counts(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def check_duplicates(df: DataFrame, column: str) -> DataFrame:
+def repeat_results(df: DataFrame, *columns: str) -> DataFrame:
+    """Results of the duplicate and the uniqueness check on one column group, from one grouping."""
+    rows = [F.struct(F.lit(kind).alias("rule_type"), F.col("total_rows"), F.col(failed).alias("failed_rows"),
+                     F.lit(True).alias("empty_passes"))
+            for kind, failed in (("duplicate_check", "surplus_rows"), ("uniqueness_check", "repeated_rows"))]
+    return with_status(repeat_counts(df, *columns).select(F.inline(F.array(*rows)))).select("rule_type", *RESULT_COLUMNS)
+
+
+def check_duplicates(df: DataFrame, *columns: str) -> DataFrame:
     """Failed rows are the copies beyond the first of each value (a, a, a, b fails 2)."""
-    counts = repeat_counts(df, column)
-    return with_status(counts.select("total_rows", F.col("surplus_rows").alias("failed_rows"), F.lit(True).alias("empty_passes"))).select(*RESULT_COLUMNS)
+    return repeat_results(df, *columns).where("rule_type = 'duplicate_check'").select(*RESULT_COLUMNS)
 
 
-def check_unique(df: DataFrame, column: str) -> DataFrame:
+def check_unique(df: DataFrame, *columns: str) -> DataFrame:
     """Failed rows are all rows whose value repeats (a, a, a, b fails 3)."""
-    counts = repeat_counts(df, column)
-    return with_status(counts.select("total_rows", F.col("repeated_rows").alias("failed_rows"), F.lit(True).alias("empty_passes"))).select(*RESULT_COLUMNS)
+    return repeat_results(df, *columns).where("rule_type = 'uniqueness_check'").select(*RESULT_COLUMNS)
+
+
+def check_allowed_values(df: DataFrame, column: str, allowed: list | DataFrame) -> DataFrame:
+    """Non-null values must equal an allowed value exactly.
+
+    ``allowed`` is a list, or a one-column DataFrame of any size. In the latter
+    case both sides are counted by value in one grouping, so no side is copied
+    to all tasks and frequent values are combined before the shuffle. NULLs and
+    repeats among the allowed values change nothing; with none, every value fails.
+    """
+    if isinstance(allowed, DataFrame):
+        checked = df.select(F.col(column).alias("v"), F.lit(1).alias("row"))
+        known = allowed.toDF("v").select("v", F.lit(0).alias("row"))
+        per_value = checked.unionByName(known).where("v IS NOT NULL").groupBy("v").agg(
+            F.sum("row").alias("n"), F.min("row").alias("unknown"))
+        counts = per_value.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total_rows"),
+                               F.coalesce(F.sum(F.col("n") * F.col("unknown")), F.lit(0)).alias("failed_rows"))
+        return with_status(counts.withColumn("empty_passes", F.lit(False))).select(*RESULT_COLUMNS)
+    c = F.col(column)
+    return run_check(df, RowCheck("allowed", c.isNotNull(), ~c.isin([a for a in allowed if a is not None]), False, c, column))
 
 
 def row_outcomes(df: DataFrame, keep: list[str], checks: dict[str, RowCheck]) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assayer.plans.complex import complex_verdicts, expression_ids
@@ -101,6 +101,23 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*HISTORY_COLUMNS)
 
 
+def verdict_changes(history: DataFrame) -> DataFrame:
+    """Rules whose status differs from the run before, in order of ``run_id``.
+
+    A rule that the run before did not hold gives no row.
+    """
+    runs = history.select("run_id").distinct()
+    # One row per run: a short list, ordered to number the runs.
+    numbered = runs.withColumn("_run", F.row_number().over(Window.orderBy("run_id")))
+    rule = Window.partitionBy("rule_id").orderBy("_run")
+    before = {c: F.lag(c).over(rule) for c in ("_run", "status", "failed_rows")}
+    pairs = history.join(F.broadcast(numbered), "run_id").select(
+        "*", before["_run"].alias("_before"), before["status"].alias("previous_status"),
+        before["failed_rows"].alias("previous_failed_rows"))
+    changed = (F.col("_before") == F.col("_run") - 1) & (F.col("status") != F.col("previous_status"))
+    return pairs.where(changed).select("run_id", "rule_id", "previous_status", "status", "previous_failed_rows", "failed_rows")
+
+
 def write_report(spark: SparkSession, results: DataFrame, tables: DataFrame, complex_rules: DataFrame,
                  rule_set: str, rule_ids: list[str], path: str, run_id: str,
                  run_ts: dt.datetime | None = None) -> DataFrame:

@@ -86,6 +86,10 @@ class TableCatalog:
             )
         return self._frames[key]
 
+    def same(self, name: str | None, other: str) -> bool:
+        """Whether both names mean the same table."""
+        return bool(name) and self._key(name) == self._key(other)
+
     def names(self) -> list[str]:
         """Registered names, in registration order."""
         return [self._display[k] for k in self._sources]
