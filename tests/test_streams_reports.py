@@ -126,11 +126,13 @@ def test_results_round_trip_as_json(spark):
         ("007", "r1", "1.50", 1, "t1")]
 
 
-def test_late_rows_are_those_behind_the_previous_batches_watermark(spark):
-    t = dt.datetime(2024, 1, 10)
-    # made-up arrival order: the second batch brings one row days behind, one only hours behind
+def test_late_rows_are_those_whose_day_has_closed_by_the_watermark(spark):
+    t = dt.datetime(2024, 1, 10, 6)
+    # made-up arrival order: the second batch brings one row days behind, one hours behind, and
+    # one behind the watermark whose day is still open
     batches = [[(1, t), (2, t - dt.timedelta(days=3))],
-               [(3, t - dt.timedelta(days=5)), (4, t - dt.timedelta(hours=12)), (5, t + dt.timedelta(days=1))]]
+               [(3, t - dt.timedelta(days=5)), (4, t - dt.timedelta(hours=12)), (5, t + dt.timedelta(days=1)),
+                (6, t - dt.timedelta(hours=27))]]
     flat = as_files(landing_with_batches(spark, batches, "id bigint, created_at timestamp"))
     base = tempfile.mkdtemp(prefix="assayer-late-")
     stream = S.table_stream(spark, flat, max_files_per_trigger=1)
