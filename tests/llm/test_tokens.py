@@ -39,14 +39,33 @@ def test_chunked_encoding_equals_library(name, odd_texts):
     assert [ids(x) for x in encoder.encode(texts)] == expected  # now from memory
 
 
+def random_texts(n: int) -> list[str]:
+    """Short texts of letters, accents, marks and white space that tokenizers treat differently."""
+    pick = random.Random(5)
+    characters = "aB éßİŉΣσς.,'<>|\n\t 1²½٣\u0301\u0345ªʰ中한!?&ᅡᄀ s"
+    return ["".join(pick.choices(characters, k=pick.randint(1, 12))) for _ in range(n)]
+
+
+def test_words_and_marks_are_encoded_as_the_library_does(monkeypatch):
+    monkeypatch.setattr(chunk_cache, "MAX_CHUNKS", 300)  # so that words are forgotten and learnt again
+    texts = random_texts(5000)
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        with open(os.path.join(FOLDER, name), "rb") as file:
+            encoder = chunk_cache.library_encoder.__wrapped__(file.read())
+        found = [x for i in range(0, len(texts), 100) for x in encoder.encode(texts[i:i + 100])]
+        assert [ids(x) for x in found] == list(map(library(name), texts))
+
+
 def test_backtracking_gives_exact_merges(odd_texts, odd_docs):
     tiktoken = pytest.importorskip("tiktoken")
     path = os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken")
     with open(path, "rb") as file:
         ranks = byte_bpe.read_ranks(file.read())
     own, known = byte_bpe.ByteBpe(ranks), tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    texts = random_texts(3000)
+    assert [ids(x) for x in own.encode(texts)] == list(map(known.encode_ordinary, texts))
     texts = [t or "" for t in odd_texts]
-    assert [ids(x) for x in own.encode(texts)] == [known.encode_ordinary(t) for t in texts]
+    assert [ids(x) for x in own.encode(texts)] == list(map(known.encode_ordinary, texts))
 
     encoded = byte_bpe.encode_documents(odd_docs, path)
     decoded = sorted((r["doc_id"] or -1, bytes(r["bytes"]).decode()) for r in byte_bpe.decode_documents(encoded, path).collect())
