@@ -106,6 +106,20 @@ def test_urls(spark):
     assert [tuple(r)[1:] for r in found] == list(cases.values())
 
 
+def test_vocabulary_knows_forms_and_host_names():
+    vocabulary = url_filter.Vocabulary(url_filter.STRICT, url_filter.SOFT, url_filter.NAMING)
+    blocked = [
+        "http://adult-films.org/", "http://free-bets.org/1", "http://ads.paper.org/x", "http://ad.paper.org/x", "http://a.org/best-casinos", "http://a.org/freeporn",
+        "http://onlinecasino24.org", "http://a.org/betting-bonuses", "http://a.org/cheaper-loans", "http://a.org/escorts",
+    ]
+    allowed = [
+        "http://a.org/adult-education", "http://a.org/bet-bets-betting", "http://govern.ad/", "http://alphabet.org/", "http://pornic.org/", "http://essex.org/free",
+        "http://specialist.org/winter", "http://a.org/?u=http://adult.org/", "a.org/poker", "",
+    ]
+    assert [u for u in blocked if vocabulary.weight(u) < url_filter.ENOUGH] == []
+    assert [u for u in allowed if vocabulary.weight(u) >= url_filter.ENOUGH] == []
+
+
 def test_audit_finds_exactly_the_damage(spark):
     rows = [(i, f"http://h/{i}", f"<p>{i}</p>" * (1 + i % 7)) for i in range(400)] + [(None, "u", "x"), (7, "again", None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
