@@ -5,7 +5,7 @@ long hexadecimal strings. Beside them, every long mixed string is a candidate:
 a window slides over it, the counts of the characters in the window are kept up
 to date as one enters and one leaves, and a window with high Shannon entropy for
 its kind of characters marks the string. Strings matching the allow-list, such
-as UUIDs, are not reported by entropy.
+as UUIDs and names made of words, are not reported by entropy.
 
 Everything is built from DataFrame functions. Positions count code points, and
 ends are exclusive.
@@ -22,18 +22,37 @@ from pyspark.sql import functions as F
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{16,}"
-#: A maximal run with a digit in it; runs without digits are words or paths.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}"
+#: A maximal run with a digit, or with both upper and lower case; other runs are words or paths.
+CANDIDATE = (
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{20})"
+    r"(?=[A-Za-z+/_-]*[0-9]|(?=[a-z+/_-]*[A-Z])[A-Z+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}"
+)
 
 KINDS = ("assign", "access", "hex", "entropy")
 WINDOW = 20
 #: Bits per character that a window must reach, by the characters of the string.
-MIN_ENTROPY = {"hex": 3.0, "mixed": 3.6}
+MIN_ENTROPY = {"hex": 3.0, "letters": 3.55, "mixed": 3.6}
+#: Fails where six consonants follow each other, as they do in few words; digraphs count once.
+SPEAKABLE = r"(?![A-Z]*[a-z]*(?>sch|[cgpst]h|ck|ng|[bcdfghjklmnpqrstvwxz]){6})"
+#: A word, perhaps with a short number (utf8), or a number, perhaps with a unit (10ms).
+SLUG_PART = rf"(?:{SPEAKABLE}[a-z]+[0-9]{{0,4}}|[0-9]+[a-z]{{0,2}})"
+#: Words of two letters, and common abbreviations without a vowel.
+SHORT_WORD = (
+    r"(?i:an|as|at|by|do|de|el|en|et|ex|go|id|if|im|in|io|is|it|la|le|my|no|of|on|or|py|so|to|un|up|us|we|zu"
+    r"|cfg|cmd|css|csv|ctx|html|https?|msg|pdf|ptr|sql|src|str|tmp|txt|xml)(?![a-z])"
+)
+#: A word with a vowel, after capitals or none; capitals alone; or one or two small letters.
+CASED_WORD = (
+    rf"(?:{SHORT_WORD}|(?=[A-Z]*[a-z]*[aeiouy]|[A-Z]*[AEIOUY][a-z]){SPEAKABLE}[A-Z]*[a-z]{{2,}}"
+    r"|[A-Z]++s?(?![A-Za-z])|[a-z]{1,2}(?![a-z]))"
+)
 #: Strings that look random but are no secrets.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"(?i)example|placeholder|x{6,}",
-    r"^[a-z0-9]+([/_-][a-z0-9]+){2,}$",
+    rf"^{SLUG_PART}(?:[/_-]{SLUG_PART}){{2,}}+$",
+    # Names such as parseHttpResponse or Some/Long-Path; random letters have more runs of capitals.
+    rf"^(?!(?>.*?[A-Z]{{2,}}+(?=[a-z])){{3}})(?:[+/_-]*+{CASED_WORD})++[+/_-]*$",
 )
 
 SPAN = "struct<start:bigint,kind:int,stop:bigint>"
@@ -92,7 +111,7 @@ def highest_window_entropy(string: Column) -> Column:
 
 
 def _is_random(string: Column, allowed: Sequence[str]) -> Column:
-    least = F.when(string.rlike("^[0-9a-fA-F]+$"), MIN_ENTROPY["hex"]).otherwise(MIN_ENTROPY["mixed"])
+    least = F.when(string.rlike("^[0-9a-fA-F]+$"), MIN_ENTROPY["hex"]).when(string.rlike("[0-9]"), MIN_ENTROPY["mixed"]).otherwise(MIN_ENTROPY["letters"])
     listed = F.lit(False)
     for pattern in allowed:
         listed = listed | string.rlike(pattern)
