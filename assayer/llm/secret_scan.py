@@ -127,7 +127,7 @@ def _with_spans(docs: DataFrame, allowed: Sequence[str]) -> DataFrame:
         F.concat(_spans(t, ASSIGN, 0, 2, 12), _spans(t, ACCESS, 1, 0, 18), _spans(t, HEX, 2, 0, 16)).alias("fixed"),
         _spans(t, CANDIDATE, 3, 0, WINDOW).alias("candidates"),
     )
-    alone = F.filter("candidates", lambda c: ~F.exists("fixed", lambda f: (f["start"] < c["stop"]) & (c["start"] < f["stop"])))
+    alone = F.filter("candidates", lambda c: ~F.exists("fixed", lambda f: (f["start"] <= c["start"]) & (c["stop"] <= f["stop"])))
     random = F.filter(
         alone, lambda c: _is_random(F.substring(t, c["start"].cast("int") + 1, (c["stop"] - c["start"]).cast("int")), allowed)
     )
@@ -138,8 +138,8 @@ def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame
     """Each document's ``spans``: an array of (start, kind, stop), in that order.
 
     ``kind`` is an index into KINDS. Within a kind, matches are leftmost and do
-    not overlap; different fixed kinds may overlap. Strings found by entropy are
-    reported only where no fixed form is. A null text counts as empty and has no
+    not overlap; different kinds may overlap. Strings found by entropy are left
+    out only where one fixed form covers them completely. A null text counts as empty and has no
     spans. Returns ``doc_id``, ``text`` and ``spans`` of every row.
     """
     return _with_spans(docs.select("doc_id", "text"), allowed).select("row.doc_id", "text", "spans")
