@@ -1,8 +1,8 @@
 """Fixity audit of WARC archives with Merkle trees.
 
 Every record is hashed; the hashes of the records that start in one range of
-offsets are hashed together, then those of the ranges of one file, then those of
-all files. Two replicas with equal roots are equal. Otherwise only the children
+offsets are hashed together, then those of the ranges of one file. Files are
+dealt into groups and groups into sections, whose hashes make up the root. Two replicas with equal roots are equal. Otherwise only the children
 of nodes that differ are compared, level by level, down to the damaged records.
 
 Trees are small tables: an audit of replicas whose trees are stored reads no
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 #: Bytes per range of offsets.
 RANGE = 1 << 20
+#: The root has up to 2 ** BITS sections, and each section as many groups of files.
+BITS = 10
 
 
 def warc_record(uri: Column, payload: Column) -> Column:
@@ -76,6 +78,16 @@ def file_hashes(ranges: DataFrame) -> DataFrame:
     return _parents(ranges, ["file"], ["range"])
 
 
+def upper_hashes(files: DataFrame) -> list[DataFrame]:
+    """The levels above the files: the root, its sections, their groups, and the files with their ``group``."""
+    # As text, a file's number has the same group whatever its type.
+    group = F.shiftrightunsigned(F.xxhash64(F.col("file").cast("string")), 64 - 2 * BITS)
+    files = files.withColumn("group", group)
+    groups = _parents(files, ["group"], ["file"]).withColumn("section", F.shiftrightunsigned("group", BITS))
+    sections = _parents(groups, ["section"], ["group"]).withColumn("root", F.lit(0))
+    return [_parents(sections, ["root"], ["section"]), sections, groups, files]
+
+
 def _differing(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Keys whose hash is not the same on both sides."""
     a, b = (side.select(*keys, F.col("hash").alias(name)) for side, name in ((left, "hash_a"), (right, "hash_b")))
@@ -90,7 +102,10 @@ def audit_replicas(left: DataFrame, right: DataFrame) -> DataFrame:
     offset are compared as often as they occur.
     """
     ranges = [range_hashes(side) for side in (left, right)]
-    files = _differing(*map(file_hashes, ranges), ["file"])
+    root, *below = zip(*[upper_hashes(file_hashes(side)) for side in ranges], strict=True)
+    parent, files = "root", _differing(*root, ["root"])
+    for key, level in zip(("section", "group", "file"), below, strict=True):
+        parent, files = key, _differing(*[side.join(files, parent, "left_semi") for side in level], [key])
     places = _differing(*[r.join(files, "file", "left_semi") for r in ranges], ["file", "range"])
     counted = [
         side.join(places, ["file", "range"], "left_semi").groupBy("file", "offset", "length", "hash").agg(F.count("*").alias(name))

@@ -132,6 +132,16 @@ def test_audit_finds_exactly_the_damage(spark):
     assert fixity.audit_replicas(intact.limit(0), intact.limit(0)).count() == 0
 
 
+def test_equal_replicas_have_one_equal_root(spark):
+    pages = spark.range(300).selectExpr("id AS page_id", "'u' AS url", "string(id) AS html")
+
+    def root(side):
+        return [r["hash"] for r in fixity.upper_hashes(fixity.file_hashes(fixity.range_hashes(fixity.archive_pages(side, 10))))[0].collect()]
+
+    intact = root(pages)
+    assert len(intact) == 1 and root(pages.repartition(3)) == intact != root(pages.where("page_id <> 7"))
+
+
 def test_scores_tell_held_out_texts_apart(spark):
     draw = random.Random(5)
     good, bad = invented(draw, 80), [w + draw.choice(["$$$", "***"]) for w in invented(draw, 80)]
