@@ -8,9 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.llm import byte_bpe, near_duplicates, packing, quality_model, quality_rules, secret_scan, token_files, url_filter, vector_search
+from assayer.llm import byte_bpe, near_duplicates, packing, quality_model, quality_rules, secret_scan, token_counts, token_files, url_filter, vector_search, whitening
 from assayer.session import new_work_dir
 
+#: Documents of more tokens don't fit a model's context.
+CONTEXT_TOKENS = 4096
+
 #: A document is predicted good from this score on.
 GOOD_SCORE = 0.3
 
@@ -96,3 +99,31 @@ def document_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded by byte-level BPE and decoded again, as digests."""
     path = packing.default_tokenizer("byte_bpe_multi_50k.tiktoken")
     return byte_bpe.round_trip_digests(_table(spark, folder, "documents"), path)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of tokens of every document, and whether they exceed a model's context."""
+    counts = token_counts.count_tokens(_table(spark, folder, "documents"), packing.default_tokenizer("piece_bpe_32k.model"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 32) -> DataFrame:
+    """Every embedding on its leading components, one row each.
+
+    ``deviation`` is the exact squared distance from the mean, times the squared
+    number of vectors; a sum beyond a bigint raises an error.
+    """
+    vectors = whitening.whole_vectors(_table(spark, folder, "embeddings"), 64, 1_000_000)
+    model = whitening.fit_whitening(vectors, components)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    found = whitening.whiten(vectors, model)
+    error = whitening.identity_error(found, model)
+    sums = F.array(*[F.lit(s).cast("long") for s in model.sums])
+    apart = F.zip_with("vector", sums, lambda x, s: (x * model.n - s) * (x * model.n - s))
+    explained = F.array(*[F.lit(float(e / model.total_variance)) for e in model.variances]).cast("array<double>")
+    rows = found.select("vec_id", F.aggregate(apart, F.lit(0).cast("long"), lambda a, b: a + b).alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"),
+    )

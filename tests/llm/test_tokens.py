@@ -11,7 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from assayer.llm import byte_bpe, chunk_cache, elias_fano, packing, token_files
+from assayer.llm import byte_bpe, chunk_cache, elias_fano, packing, token_counts, token_files
 
 FOLDER = os.environ.get("TOKENIZER_DIR")
 pytestmark = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR is not set")
@@ -135,3 +135,27 @@ def test_token_files_hold_the_corpus_in_order(odd_docs, odd_texts, tmp_path):
 
     empty = str(tmp_path / "none")
     assert token_files.read_token_files(token_files.write_token_files(odd_docs.limit(0), path, empty, 2), empty).count() == 0
+
+
+def test_token_counts_equal_the_library(odd_docs, odd_texts):
+    sentencepiece = pytest.importorskip("sentencepiece")
+    path = os.path.join(FOLDER, "piece_bpe_32k.model")
+    known = sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = random_texts(3000) + ["<s>", "</s> <unk>", "<0x41>", " " * 999, "a" * 5000, "²." * 9, "▁ ▁▁x", "the end\x00"]
+    with open(path, "rb") as file:
+        merger = token_counts.PairMerger(file.read())
+    expected = [len(known.encode(t)) for t in texts]
+    assert merger.count(texts) == expected == merger.count(texts)
+    found = {(r["doc_id"], r["n_bytes"], r["n_tokens"]) for r in token_counts.count_tokens(odd_docs, path).collect()}
+    assert found == {(r["doc_id"], len((r["text"] or "").encode()), len(known.encode(r["text"] or ""))) for r in odd_docs.collect()}
+    assert token_counts.count_tokens(odd_docs.limit(0), path).count() == 0
+
+
+def test_token_counts_forget_chunks(monkeypatch):
+    monkeypatch.setattr(token_counts, "MAX_CHUNKS", 200)
+    with open(os.path.join(FOLDER, "piece_bpe_32k.model"), "rb") as file:
+        merger = token_counts.PairMerger(file.read())
+    texts = random_texts(1000)
+    whole = merger.count(texts)
+    assert [n for i in range(0, 1000, 50) for n in merger.count(texts[i:i + 50])] == whole
+    assert len(merger._known) < 1000
