@@ -2,11 +2,12 @@
 
 Every record is hashed; the hashes of the records that start in one range of
 offsets are hashed together, then those of the ranges of one file. Files are
-dealt into groups and groups into sections, whose hashes make up the root. Two replicas with equal roots are equal. Otherwise only the children
-of nodes that differ are compared, level by level, down to the damaged records.
+dealt into groups and groups into sections, whose hashes make up the root. Two
+replicas with equal roots are equal. Otherwise only the children of nodes that
+differ are compared, level by level, down to the damaged records.
 
-Trees are small tables: an audit of replicas whose trees are stored reads no
-archived bytes at all.
+Each level is a small table, written once per replica, so that an audit is a
+chain of small joins and reads no archived bytes at all.
 """
 
 from __future__ import annotations
@@ -14,18 +15,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assayer.llm.storage import stored
+
 #: Bytes per range of offsets.
 RANGE = 1 << 20
 #: The root has up to 2 ** BITS sections, and each section as many groups of files.
 BITS = 10
 
 
-def warc_record(uri: Column, payload: Column) -> Column:
-    """A WARC response record as text; a null counts as empty."""
-    body = F.coalesce(payload.cast("string"), F.lit(""))
+def warc_record(uri: Column, payload: Column, date: str = "1970-01-01T00:00:00Z") -> Column:
+    """A WARC resource record as text; a null counts as empty.
+
+    The record's id is made from its uri, date and payload, so that archiving the
+    same page again gives the same bytes.
+    """
+    uri, body = (F.coalesce(c.cast("string"), F.lit("")) for c in (uri, payload))
+    digest = F.md5(F.concat_ws("\n", uri, F.lit(date), body).cast("binary"))
+    uuid = F.concat_ws("-", *[F.substring(digest, start, length) for start, length in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
     head = F.concat(
-        F.lit("WARC/1.1\r\nWARC-Type: response\r\nWARC-Target-URI: "), F.coalesce(uri.cast("string"), F.lit("")),
-        F.lit("\r\nContent-Length: "), F.octet_length(body), F.lit("\r\n\r\n"),
+        F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:uuid:"), uuid, F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: "), uri,
+        F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(body), F.lit("\r\n\r\n"),
     )
     return F.concat(head, body, F.lit("\r\n\r\n"))
 
@@ -68,24 +77,19 @@ def _parents(nodes: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     return nodes.groupBy(*keys).agg(F.sha2(joined, 256).alias("hash"))
 
 
-def range_hashes(leaves: DataFrame) -> DataFrame:
-    """Hashes of the ranges of offsets of each file."""
-    return _parents(leaves, ["file", "range"], ["offset", "length"])
-
+def merkle_tree(leaves: DataFrame) -> list[DataFrame]:
+    """The written levels of a replica's tree, from the root down to the ranges of its files.
 
-def file_hashes(ranges: DataFrame) -> DataFrame:
-    """Hashes of files."""
-    return _parents(ranges, ["file"], ["range"])
-
-
-def upper_hashes(files: DataFrame) -> list[DataFrame]:
-    """The levels above the files: the root, its sections, their groups, and the files with their ``group``."""
+    Each has its own key, that of its parent, and ``hash``. A replica without
+    records has no root.
+    """
+    ranges = stored(_parents(leaves, ["file", "range"], ["offset", "length"]), "range-hashes")
     # As text, a file's number has the same group whatever its type.
     group = F.shiftrightunsigned(F.xxhash64(F.col("file").cast("string")), 64 - 2 * BITS)
-    files = files.withColumn("group", group)
-    groups = _parents(files, ["group"], ["file"]).withColumn("section", F.shiftrightunsigned("group", BITS))
-    sections = _parents(groups, ["section"], ["group"]).withColumn("root", F.lit(0))
-    return [_parents(sections, ["root"], ["section"]), sections, groups, files]
+    files = stored(_parents(ranges, ["file"], ["range"]).withColumn("group", group), "file-hashes")
+    groups = stored(_parents(files, ["group"], ["file"]).withColumn("section", F.shiftrightunsigned("group", BITS)), "group-hashes")
+    sections = stored(_parents(groups, ["section"], ["group"]).withColumn("root", F.lit(0)), "section-hashes")
+    return [stored(_parents(sections, ["root"], ["section"]), "root-hashes"), sections, groups, files, ranges]
 
 
 def _differing(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -101,17 +105,22 @@ def audit_replicas(left: DataFrame, right: DataFrame) -> DataFrame:
     Equal replicas, empty ones too, give no rows. Records repeated at one
     offset are compared as often as they occur.
     """
-    ranges = [range_hashes(side) for side in (left, right)]
-    root, *below = zip(*[upper_hashes(file_hashes(side)) for side in ranges], strict=True)
-    parent, files = "root", _differing(*root, ["root"])
-    for key, level in zip(("section", "group", "file"), below, strict=True):
-        parent, files = key, _differing(*[side.join(files, parent, "left_semi") for side in level], [key])
-    places = _differing(*[r.join(files, "file", "left_semi") for r in ranges], ["file", "range"])
-    counted = [
-        side.join(places, ["file", "range"], "left_semi").groupBy("file", "offset", "length", "hash").agg(F.count("*").alias(name))
-        for side, name in ((left, "n_left"), (right, "n_right"))
-    ]
+    root, *below = zip(merkle_tree(left), merkle_tree(right), strict=True)
+    parent, differing = ["root"], stored(_differing(*root, ["root"]), "differing-hashes")
+    if differing.isEmpty():
+        return _damaged_records(left.limit(0), right.limit(0))
+    for key, level in zip((["section"], ["group"], ["file"], ["file", "range"]), below, strict=True):
+        # Ranges lie in the files that differ, as the last step found them.
+        children = [side.join(differing, parent, "left_semi") for side in level]
+        parent, differing = key, stored(_differing(*children, key), "differing-hashes")
+    return _damaged_records(*[side.join(differing, parent, "left_semi") for side in (left, right)])
+
+
+def _damaged_records(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Compare records one by one."""
+    counted = [side.groupBy("file", "offset", "length", "hash").agg(F.count("*").alias(name)) for side, name in ((left, "n_left"), (right, "n_right"))]
     apart = counted[0].join(counted[1], ["file", "offset", "length", "hash"], "full").where(~F.col("n_left").eqNullSafe(F.col("n_right")))
     n_left, n_right = (F.coalesce(F.sum(n), F.lit(0)) for n in ("n_left", "n_right"))
     damage = F.when(n_right == 0, "missing").when(n_left == 0, "extra").otherwise("changed")
-    return apart.groupBy("file", "offset").agg(damage.alias("damage"), F.max(F.when(F.col("n_left").isNotNull(), F.col("length"))).alias("length"), F.max(F.when(F.col("n_right").isNotNull(), F.col("length"))).alias("found_length"))
+    lengths = [F.max(F.when(F.col(n).isNotNull(), F.col("length"))).alias(name) for n, name in (("n_left", "length"), ("n_right", "found_length"))]
+    return apart.groupBy("file", "offset").agg(damage.alias("damage"), *lengths)

@@ -132,11 +132,35 @@ def test_audit_finds_exactly_the_damage(spark):
     assert fixity.audit_replicas(intact.limit(0), intact.limit(0)).count() == 0
 
 
+def test_audit_equals_a_comparison_of_all_records(spark):
+    draw = random.Random(9)
+    left = {(file, at * 100): f"record {file} {at}" for file in range(12) for at in range(40)}
+    right = {place: draw.choice([r, r, r, r, r[::-1], r + "!"]) for place, r in left.items() if place[0] % 3 or draw.random() < 0.9}
+    right |= {(file, 4000): "one more" for file in (1, 2, 30)}
+
+    def hashes(replica):
+        rows = [(file, offset, record, "x") for (file, offset), record in replica.items()]
+        return fixity.record_hashes(spark.createDataFrame(rows, "file long, offset long, record string, hash string"), range_bytes=700)
+
+    expected = {(*place, "missing" if place not in right else "extra" if place not in left else "changed") for place in left | right if left.get(place) != right.get(place)}
+    assert {tuple(r)[:3] for r in fixity.audit_replicas(hashes(left), hashes(right)).collect()} == expected
+
+
+def test_archived_records_are_valid_warc(spark):
+    pages = spark.createDataFrame([("http://h/é", "<p>é</p>"), (None, None)], "url string, html string")
+    for record in [r[0] for r in pages.select(fixity.warc_record(F.col("url"), F.col("html"))).collect()]:
+        head, _, rest = record.encode().partition(b"\r\n\r\n")
+        first, *lines = head.decode().split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines)
+        assert first == "WARC/1.1" and {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= set(fields)
+        assert len(rest) == int(fields["Content-Length"]) + 4 and rest.endswith(b"\r\n\r\n")
+
+
 def test_equal_replicas_have_one_equal_root(spark):
     pages = spark.range(300).selectExpr("id AS page_id", "'u' AS url", "string(id) AS html")
 
     def root(side):
-        return [r["hash"] for r in fixity.upper_hashes(fixity.file_hashes(fixity.range_hashes(fixity.archive_pages(side, 10))))[0].collect()]
+        return [r["hash"] for r in fixity.merkle_tree(fixity.archive_pages(side, 10))[0].collect()]
 
     intact = root(pages)
     assert len(intact) == 1 and root(pages.repartition(3)) == intact != root(pages.where("page_id <> 7"))
