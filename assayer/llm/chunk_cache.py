@@ -1,26 +1,21 @@
 """Word-by-word encoding of texts, remembering each word's ids.
 
-Byte-level and word-level tokenizers never merge across a single space or line
-break between visible characters, nor between a letter or digit and the
-punctuation after it, so texts fall apart there into chunks that can be encoded
-on their own. Most chunks of a corpus repeat.
+Byte-level tokenizers never merge across a single space or line break between
+visible characters, nor between a letter or digit and the punctuation after it,
+so texts fall apart there into chunks that can be encoded on their own. Most
+chunks of a corpus repeat.
 """
 
 from __future__ import annotations
 
-import os
-from array import array
 from collections.abc import Callable, Iterable, Sequence
-from functools import lru_cache
-
-import numpy as np
 
 #: Chunks that one Python worker gathers before it forgets those not met since as many others came.
 MAX_CHUNKS = 500_000
+#: The same for their characters, as texts without spaces are long chunks.
+MAX_CHARACTERS = 16_000_000
 #: Punctuation encoded apart from the word before it. The apostrophe isn't here: it can join what follows.
 MARKS = ".,;:!?&%#*$|<>()"
-#: Below this character nothing combines with its neighbours when texts are normalised.
-COMBINING = "\u0300"
 
 
 class ChunkCache:
@@ -36,12 +31,14 @@ class ChunkCache:
         self._encode_text = encode_text
         self._known: dict[str, bytes | None] = {}
         self._older: dict[str, bytes | None] = {}
+        self._characters = 0
         self._marks: dict[str, bytes] = {}
         self._lead = len(encode_text("\n"))
 
     def _learn(self, new: set[str]) -> None:
         """Add chunks that are not known yet."""
         known, older = self._known, self._older
+        self._characters += sum(map(len, new))
         ending: list[tuple[str, str]] = []
         fresh: set[str] = set()
         for chunk in new:
@@ -73,8 +70,8 @@ class ChunkCache:
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         # A line break put before each text makes its first word like any other.
         split = [("\n" + t).replace("\n", " \n").split(" ")[1:] for t in texts]
-        if len(self._known) > MAX_CHUNKS:
-            self._known, self._older = {}, self._known
+        if len(self._known) > MAX_CHUNKS or self._characters > MAX_CHARACTERS:
+            self._known, self._older, self._characters = {}, self._known, 0
         self._learn(set().union(*split).difference(self._known))
         known, out = self._known.__getitem__, []
         for text, chunks in zip(texts, split, strict=True):
@@ -83,78 +80,3 @@ class ChunkCache:
             except TypeError:  # a chunk without ids of its own
                 out.append(self._encode_text(text))
         return out
-
-
-class _Shown(dict):
-    """Letters as a tokenizer's model reads them, for ``str.translate``.
-
-    A space stands for a letter that doesn't stay one piece, such as a capital
-    whose lower case has a separate accent.
-    """
-
-    def __init__(self, show: Callable[[str], list[str]]):
-        self._show = show
-
-    def __missing__(self, code: int) -> str:
-        pieces = self._show(chr(code))
-        self[code] = pieces[0] if len(pieces) == 1 else " "
-        return self[code]
-
-
-@lru_cache(maxsize=2)
-def library_encoder(definition: bytes) -> ChunkCache:
-    """An encoder for the contents of a tokenizers library file."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(definition.decode())
-    tokenizer.encode_special_tokens = True
-    merge = tokenizer.model.tokenize
-
-    def encode_text(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode_joined(chunks: list[str]) -> list[bytes]:
-        out: list[bytes] = []
-        for i in range(0, len(chunks), 20_000):
-            part = chunks[i:i + 20_000]
-            starts = np.cumsum([0, *map(len, part)])
-            found = tokenizer.encode("".join(part), add_special_tokens=False)
-            at = np.fromiter((a for a, _ in found.offsets), np.int64, len(found))
-            cuts = (4 * np.searchsorted(at, starts)).tolist()
-            ids = np.array(found.ids, "<u4").tobytes()
-            out += [ids[a:b] for a, b in zip(cuts, cuts[1:])]
-        return out
-
-    def pieces(text: str) -> list[str]:
-        plain = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(plain)]
-
-    shown = _Shown(pieces)
-    # What the white space before a word adds: ids of its own, and a beginning of the word's piece.
-    leads = {}
-    for space in " \n":
-        *before, word = pieces(space + "a")
-        leads[space] = b"".join(_ids(merge(piece)) for piece in before), word[:-1]
-
-    def encode_chunks(chunks: list[str]) -> list[bytes]:
-        out: list[bytes] = []
-        others: list[int] = []
-        for i, chunk in enumerate(chunks):
-            word = chunk[1:]
-            piece = word.translate(shown) if word.isalpha() and max(word) < COMBINING else " "
-            if " " not in piece:  # it needs merging only
-                before, begin = leads[chunk[0]]
-                out.append(before + _ids(merge(begin + piece)))
-            else:
-                others.append(i)
-                out.append(b"")
-        for i, ids in zip(others, encode_joined([chunks[i] for i in others]), strict=True):
-            out[i] = ids
-        return out
-
-    return ChunkCache(encode_chunks, encode_text)
-
-
-def _ids(tokens: list) -> bytes:
-    return array("I", [token.id for token in tokens]).tobytes()

@@ -39,25 +39,22 @@ class EliasFano:
         bits = bits[begin % 8:begin % 8 + count * self.width].reshape(count, self.width).astype(np.uint64)
         return (bits << np.arange(self.width, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
 
-    def decode(self) -> np.ndarray:
-        """All values."""
-        ones = np.flatnonzero(np.unpackbits(self.high, bitorder="little"))
-        high = (ones - np.arange(self.n)).astype(np.uint64)
-        return ((high << np.uint64(self.width)) | self._low(0, self.n)).astype(np.int64)
+    def values(self, first: int, count: int) -> np.ndarray:
+        """``count`` values from value ``first`` on, read from between the nearest kept places."""
+        if not count:
+            return np.zeros(0, np.int64)
+        before, beyond = first // SAMPLE, (first + count - 1) // SAMPLE + 1
+        begin = int(self.samples[before])
+        end = int(self.samples[beyond]) if beyond < len(self.samples) else 8 * len(self.high)
+        bits = np.unpackbits(self.high[begin // 8:end // 8 + 1], bitorder="little")[begin % 8:]
+        ones = begin + np.flatnonzero(bits)[first % SAMPLE:first % SAMPLE + count]
+        high = (ones - np.arange(first, first + count)).astype(np.uint64)
+        return ((high << np.uint64(self.width)) | self._low(first, count)).astype(np.int64)
 
     def __getitem__(self, i: int) -> int:
-        """Value i, read from the part of the bits after the nearest kept place."""
         if not 0 <= i < self.n:
             raise IndexError(i)
-        at, rank = int(self.samples[i // SAMPLE]), i % SAMPLE
-        byte, skip = at // 8, at % 8
-        while True:
-            block = np.flatnonzero(np.unpackbits(self.high[byte:byte + SAMPLE], bitorder="little")[skip:])
-            if rank < len(block):
-                place = 8 * byte + skip + int(block[rank])
-                return ((place - i) << self.width) | int(self._low(i, 1)[0])
-            rank -= len(block)
-            byte, skip = byte + SAMPLE, 0
+        return int(self.values(i, 1)[0])
 
     def to_bytes(self) -> bytes:
         parts = [self.low.tobytes(), self.high.tobytes(), self.samples.tobytes()]

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayer.llm.chunk_cache import library_encoder
+from assayer.llm.library_encoder import library_encoder
 
 SCHEMA = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
@@ -149,7 +149,7 @@ def pack_documents(
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = library_encoder(definition), Packer(limits)
+        encode, packer = library_encoder(definition), Packer(limits)
         base = TaskContext.get().partitionId() << 33
         held: dict[int, list] = {}  # key: doc_id, ids, tokens still to place
         key = 0
@@ -173,8 +173,8 @@ def pack_documents(
             for i in range(0, len(batch), 500):
                 part = batch.slice(i, 500)
                 texts, prompts = part.column("text").to_pylist(), part.column("prompt").to_pylist()
-                encoded = encoder.encode(texts)
-                starts = {j: len(encoder.encode([texts[j][:p]])[0]) // 4 for j, p in enumerate(prompts) if p > 0}
+                encoded = encode(texts)
+                starts = {j: len(encode([texts[j][:p]])[0]) // 4 for j, p in enumerate(prompts) if p > 0}
                 found: list[tuple] = []
                 for j, (doc_id, ids) in enumerate(zip(part.column("doc_id").to_pylist(), encoded, strict=True)):
                     ids += end

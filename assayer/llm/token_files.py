@@ -19,13 +19,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from assayer.llm.chunk_cache import library_encoder
+from assayer.llm.library_encoder import library_encoder
 from assayer.llm.elias_fano import EliasFano
 from assayer.llm.storage import stored
 
 #: Mark, bytes per id, documents without an id, smallest document id.
 HEAD = struct.Struct("<4sBQq")
 MARK = b"TIDS"
+#: Documents whose boundaries are read at a time.
+BLOCK = 4096
 
 
 class TokenFile:
@@ -43,12 +45,17 @@ class TokenFile:
     def __len__(self) -> int:
         return self.ends.n
 
-    def doc_ids(self) -> list[int | None]:
-        return [None] * self.without_id + (self.keys.decode() + self.least).tolist()
+    def doc_ids(self, first: int, count: int) -> list[int | None]:
+        """The ids of ``count`` documents from document ``first`` on."""
+        without = max(0, min(count, self.without_id - first))
+        return [None] * without + (self.keys.values(first + without - self.without_id, count - without) + self.least).tolist()
+
+    def between(self, begin: int, end: int) -> np.ndarray:
+        """The token ids from place ``begin`` up to ``end``."""
+        return np.frombuffer(self._ids[begin * self.width:end * self.width], f"<u{self.width}")
 
     def ids(self, i: int) -> np.ndarray:
-        begin = self.ends[i - 1] if i else 0
-        return np.frombuffer(self._ids[begin * self.width:self.ends[i] * self.width], f"<u{self.width}")
+        return self.between(self.ends[i - 1] if i else 0, self.ends[i])
 
 
 def file_bytes(doc_ids: list[int | None], encoded: list[bytes], width: int) -> bytes:
@@ -76,7 +83,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, context = library_encoder(definition), TaskContext.get()
+        encode, context = library_encoder(definition), TaskContext.get()
         from tokenizers import Tokenizer
 
         width = 2 if max(Tokenizer.from_str(definition.decode()).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
@@ -103,7 +110,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
             for i in range(0, len(batch), 500):
                 part = batch.slice(i, 500)
                 doc_ids += part.column("doc_id").to_pylist()
-                new = [ids + end for ids in encoder.encode(part.column("text").to_pylist())]
+                new = [ids + end for ids in encode(part.column("text").to_pylist())]
                 encoded += new
                 size += sum(map(len, new)) // 4
                 if size >= file_tokens:
@@ -130,12 +137,15 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
             for name, base in zip(batch.column("file").to_pylist(), batch.column("base").to_pylist(), strict=True):
                 with store.open_input_file(f"{root}/{name}") as source:
                     found = TokenFile(source.read())
-                ends = found.ends.decode()
-                starts = np.concatenate([[0], ends[:-1]])
-                crcs = [zlib.crc32(np.frombuffer(found._ids[a * found.width:b * found.width], f"<u{found.width}").astype("<u4").tobytes()) for a, b in zip(starts.tolist(), ends.tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.doc_ids(), pa.int64()), pa.array(starts + base), pa.array(ends - starts), pa.array(crcs, pa.int64())],
-                    ["doc_id", "start", "n_tokens", "ids_crc32"],
-                )
+                start = 0
+                for first in range(0, len(found), BLOCK):
+                    ends = found.ends.values(first, min(BLOCK, len(found) - first))
+                    starts = np.concatenate([[start], ends[:-1]])
+                    crcs = [zlib.crc32(found.between(a, b).astype("<u4")) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(found.doc_ids(first, len(ends)), pa.int64()), pa.array(starts + base), pa.array(ends - starts), pa.array(crcs, pa.int64())],
+                        ["doc_id", "start", "n_tokens", "ids_crc32"],
+                    )
+                    start = int(ends[-1])
 
     return placed.repartitionByRange(max(1, files.count()), "file").mapInArrow(read, schema)

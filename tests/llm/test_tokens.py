@@ -11,7 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from assayer.llm import byte_bpe, chunk_cache, elias_fano, packing, token_counts, token_files
+from assayer.llm import byte_bpe, chunk_cache, elias_fano, library_encoder, packing, token_counts, token_files
 
 FOLDER = os.environ.get("TOKENIZER_DIR")
 pytestmark = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR is not set")
@@ -30,13 +30,13 @@ def library(name: str):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_chunked_encoding_equals_library(name, odd_texts):
+def test_fast_encoding_equals_library(name, odd_texts):
     texts = [t or "" for t in odd_texts]
     with open(os.path.join(FOLDER, name), "rb") as file:
-        encoder = chunk_cache.library_encoder(file.read())
+        definition = file.read()
     expected = [library(name)(t) for t in texts]
-    assert [ids(x) for x in encoder.encode(texts)] == expected
-    assert [ids(x) for x in encoder.encode(texts)] == expected  # now from memory
+    assert [ids(x) for x in library_encoder.library_encoder(definition)(texts)] == expected
+    assert [ids(x) for x in library_encoder._by_library(definition)(texts)] == expected
 
 
 def random_texts(n: int) -> list[str]:
@@ -46,14 +46,36 @@ def random_texts(n: int) -> list[str]:
     return ["".join(pick.choices(characters, k=pick.randint(1, 12))) for _ in range(n)]
 
 
-def test_words_and_marks_are_encoded_as_the_library_does(monkeypatch):
-    monkeypatch.setattr(chunk_cache, "MAX_CHUNKS", 300)  # so that words are forgotten and learnt again
+def test_words_and_marks_are_encoded_as_the_library_does():
     texts = random_texts(5000)
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         with open(os.path.join(FOLDER, name), "rb") as file:
-            encoder = chunk_cache.library_encoder.__wrapped__(file.read())
-        found = [x for i in range(0, len(texts), 100) for x in encoder.encode(texts[i:i + 100])]
-        assert [ids(x) for x in found] == list(map(library(name), texts))
+            encode = library_encoder.library_encoder(file.read())
+        assert [ids(x) for x in encode(texts)] == list(map(library(name), texts))
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_every_token_is_encoded_as_the_library_does(name):
+    """Words of the vocabulary itself, alone and joined, show any merge that isn't the library's."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, name))
+    words = [t.replace("</w>", "").replace("Ġ", " ") for t in tokenizer.get_vocab()]
+    texts = [" ".join(words[i:i + 3]) + "".join(words[i:i + 2]) for i in range(0, len(words), 2)]
+    with open(os.path.join(FOLDER, name), "rb") as file:
+        encode = library_encoder.library_encoder(file.read())
+    assert [ids(x) for x in encode(texts)] == list(map(library(name), texts))
+
+
+@pytest.mark.parametrize("limit", ["MAX_CHUNKS", "MAX_CHARACTERS"])
+def test_forgotten_chunks_are_learnt_again(monkeypatch, limit):
+    with open(os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        ranks = byte_bpe.read_ranks(file.read())
+    texts = random_texts(2000)
+    whole = byte_bpe.ByteBpe(ranks).encode(texts)
+    monkeypatch.setattr(chunk_cache, limit, 300)
+    own = byte_bpe.ByteBpe(ranks)
+    assert [x for i in range(0, len(texts), 100) for x in own.encode(texts[i:i + 100])] == whole
 
 
 def test_backtracking_gives_exact_merges(odd_texts, odd_docs):
@@ -114,7 +136,8 @@ def test_packed_ids_are_the_documents_ids(odd_docs, odd_texts):
 @pytest.mark.parametrize("values", [[], [0], [5] * 700, list(range(1000)), sorted(random.Random(1).choices(range(10**12), k=900)), [0, 0, 1 << 40]])
 def test_elias_fano_round_trip(values):
     coded, size = elias_fano.EliasFano.from_bytes(memoryview(elias_fano.EliasFano.encode(np.array(values, np.int64)).to_bytes() + b"rest"))
-    assert coded.decode().tolist() == values
+    assert coded.values(0, len(values)).tolist() == values
+    assert all(coded.values(i, 300).tolist() == values[i:i + 300] for i in range(0, len(values) - 300, 97))
     assert [coded[i] for i in range(len(values))] == values
 
 
