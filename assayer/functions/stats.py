@@ -37,10 +37,6 @@ OPERATORS: dict[str, Callable[[Column, Column], Column]] = {
     "<=": lambda a, b: a <= b,
 }
 
-# Other spellings users write for the same operators.
-OPERATOR_ALIASES = {"==": "=", "<>": "!=", "not greater than": "<=", "not less than": ">="}
-
-
 class UnknownFunction(ValueError):
     """A rule named an aggregate that neither the list above nor Spark knows."""
 
@@ -51,21 +47,25 @@ class UnknownOperator(ValueError):
 
 def normalize_operator(op: str | None) -> str:
     op = (op or "=").strip()
-    op = OPERATOR_ALIASES.get(op.lower(), op)
     if op not in OPERATORS:
         raise UnknownOperator(f"unknown comparison operator {op!r}")
     return op
 
 
 def function_exists(spark: SparkSession, name: str) -> bool:
-    if (name or "").strip().upper() in STAT_FUNCTIONS:
+    """Whether ``name`` is one of the eight statistics or an aggregate Spark knows."""
+    name = (name or "").strip()
+    if name.upper() in STAT_FUNCTIONS:
         return True
     try:
         # Scalar functions exist too, but can't stand alone in an aggregate.
-        spark.range(0).agg(F.call_function(name.strip(), F.col("id")))
+        spark.range(0).agg(F.call_function(name, F.col("id")))
         return True
     except AnalysisException as error:
-        return (error.getCondition() or "").startswith("DATATYPE_MISMATCH")
+        if not (error.getCondition() or "").startswith("DATATYPE_MISMATCH"):
+            return False
+    # It takes other types than the one tried; its class tells what kind it is.
+    return ".aggregate." in (spark.catalog.getFunction(name).className or "")
 
 
 def stat_column(spark: SparkSession, function: str | None, col: Column) -> Column:

@@ -41,12 +41,23 @@ def plain_number_text(col: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.DecimalType, T.IntegralType)):
         return col.cast("string")
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        fixed = col.try_cast("decimal(38,12)").cast("string")
-        trimmed = F.regexp_replace(F.regexp_replace(fixed, r"(\.\d*?)0+$", "$1"), r"\.$", "")
-        return F.coalesce(trimmed, col.cast("string"))
+        return _without_exponent(col.cast("string"))
     return value_text(col, dtype)
 
 
+def _without_exponent(text: Column) -> Column:
+    """The same number in plain digits: 1.5E-4 becomes 0.00015, and 2.0 becomes 2."""
+    whole, fraction = F.regexp_extract(text, r"^-?(\d+)", 1), F.regexp_replace(F.regexp_extract(text, r"\.(\d+)", 1), "0+$", "")
+    power = F.coalesce(F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int"), F.lit(0))
+    digits = F.concat(F.when(power < 0, F.repeat(F.lit("0"), -power)).otherwise(""), whole, fraction)
+    # The point stands after the first digit, or as many further right as the power says.
+    places = F.length(whole) + F.greatest(power, F.lit(0))
+    padded = F.rpad(digits, F.greatest(F.length(digits), places), "0")
+    rest = F.substring(padded, places + 1, F.length(padded))
+    plain = F.concat(F.when(text.startswith("-"), "-").otherwise(""), F.substring(padded, F.lit(1), places), F.when(rest != "", F.concat(F.lit("."), rest)).otherwise(""))
+    return F.when(text.rlike(r"^-?\d"), plain).otherwise(text)
+
+
 def type_class(dtype: T.DataType) -> str:
     """numeric, datetime or text."""
     if isinstance(dtype, T.NumericType):

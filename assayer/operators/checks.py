@@ -10,7 +10,8 @@ map-side, so only one small row per task is shuffled however many rules run.
 Checks on the same column share their scope count, and batches are packed so
 that an aggregate has at most ``MAX_FIELDS`` outputs: past Spark's
 ``spark.sql.codegen.maxFields`` whole-stage code generation switches off and
-evaluation gets several times slower.
+evaluation gets several times slower. Range checks beyond a few are counted by
+intervals instead (:mod:`assayer.operators.intervals`), whatever their number.
 """
 
 from __future__ import annotations
@@ -22,11 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assayer.functions import predicates as P
+from assayer.operators.dimensions import per_dimension
+from assayer.operators.intervals import Bounds, count_in_intervals, interval_bounds
 
 PASS, FAIL, ERROR = "PASS", "FAIL", "ERROR"
 
 RESULT_COLUMNS = ["total_rows", "failed_rows", "passed_rows", "status"]
 MAX_FIELDS = 96
+#: From so many range checks on a table they are counted by intervals.
+MANY_RANGES = 8
 
 
 @dataclass(frozen=True)
@@ -45,6 +50,7 @@ class RowCheck:
     column: str | None = None
     costly: bool = False
     scope_key: str | None = None
+    bounds: Bounds | None = None
 
 
 def column_type(df: DataFrame, column: str) -> T.DataType:
@@ -63,7 +69,7 @@ def range_check(df: DataFrame, column: str, min_value=None, max_value=None, name
     """Non-null values must lie in [min_value, max_value]; NULLs are out of scope."""
     c, dtype = F.col(column), column_type(df, column)
     return RowCheck(name, c.isNotNull(), P.range_violation(c, dtype, min_value, max_value), False, c, column,
-                    scope_key=f"present:{column}")
+                    scope_key=f"present:{column}", bounds=interval_bounds(dtype, min_value, max_value))
 
 
 def pattern_check(df: DataFrame, column: str, pattern: str, name: str = "pattern") -> RowCheck:
@@ -128,7 +134,11 @@ def _batch_aggregate(source: DataFrame, batch: list[RowCheck], count, by: tuple[
             F.col(f"f{i}").alias("failed_rows"),
             F.lit(chk.empty_passes).alias("empty_passes"),
         ))
-    return source.groupBy(*by).agg(*aggs).select(*by, F.inline(F.array(*rows)))
+    counts = source.groupBy(*by).agg(*aggs)
+    if not by:
+        return counts.select(F.inline(F.array(*rows)))
+    sums = [*scopes.values(), *[f"f{i}" for i in range(len(batch))]]
+    return per_dimension(counts, by, [], sums).select("_dimension", "_value", F.inline(F.array(*rows)))
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -143,7 +153,7 @@ def evaluate(df: DataFrame, checks: list[RowCheck], batch_size: int = 48, max_fi
     """Counts for many row-level checks on one table, one output row per check.
 
     Output: check, total_rows, failed_rows, empty_passes (no status yet), for
-    each combination of the columns ``by`` if any are named.
+    each value of each column in ``by`` if any are named (``_dimension``, ``_value``).
     ``batch_size`` trades scans for generated-code size: compiling one
     aggregate grows faster than linearly with its width (a fixed cost per
     query), while each extra batch is one more scan of the checked columns.
@@ -164,28 +174,45 @@ def evaluate_on_values(df: DataFrame, column: str, checks: list[RowCheck], by: t
     of the column.
     """
     values = df.groupBy(*by, F.col(column).alias(column)).agg(F.count(F.lit(1)).alias("_n"))
-    if not by:  # an empty table still has a result, with zero counts
+    keys = ("_dimension", "_value") if by else ()
+    if by:
+        values = per_dimension(values, by, [column], ["_n"])
+    else:  # an empty table still has a result, with zero counts
         nothing = df.sparkSession.range(1).select(F.lit(None).cast(column_type(df, column)).alias(column), F.lit(0).alias("_n"))
         values = values.unionByName(nothing)
     outcomes = F.array(*[F.struct(
         F.lit(chk.name).alias("check"), F.lit(chk.empty_passes).alias("empty_passes"),
         F.when(chk.scope, F.col("_n")).otherwise(0).alias("total"),
         F.when(chk.scope & chk.violation, F.col("_n")).otherwise(0).alias("failed")) for chk in checks])
-    return values.select(*by, F.inline(outcomes)).groupBy(*by, "check", "empty_passes").agg(
+    return values.select(*keys, F.inline(outcomes)).groupBy(*keys, "check", "empty_passes").agg(
         F.sum("total").alias("total_rows"), F.sum("failed").alias("failed_rows")
-    ).select(*by, "check", "total_rows", "failed_rows", "empty_passes")
+    ).select(*keys, "check", "total_rows", "failed_rows", "empty_passes")
+
+
+def mostly_repeated(df: DataFrame, column: str) -> bool:
+    """Whether a column's values occur four times or more on average, by an estimate."""
+    values, rows = df.agg(F.approx_count_distinct(column), F.count(column)).first()
+    return 4 * values <= rows
 
 
 def evaluate_table(df: DataFrame, checks: list[RowCheck], batch_size: int = 48, value_first_min: int = 8,
                    by: tuple[str, ...] = ()) -> DataFrame:
-    """All row-level checks of one table: one shared scan, plus a value-first pass
-    for each column that carries at least ``value_first_min`` costly checks."""
+    """All row-level checks of one table: one shared scan, one more for many range
+    checks, and a value-first pass for each column that carries at least
+    ``value_first_min`` costly checks and whose values mostly repeat."""
+    parts = []
+    ranges = [chk for chk in checks if chk.bounds and chk.column in df.columns]
+    if len(ranges) >= MANY_RANGES:
+        of_column: dict[str, list[tuple[str, Bounds]]] = {}
+        for chk in ranges:
+            of_column.setdefault(chk.column, []).append((chk.name, chk.bounds))
+        parts.append(count_in_intervals(df, of_column, by).withColumn("empty_passes", F.lit(False)))
+        checks = [chk for chk in checks if not (chk.bounds and chk.column in df.columns)]
     by_column: dict[str, list[RowCheck]] = {}
     for chk in checks:
         by_column.setdefault(chk.column or "", []).append(chk)
     heavy = {c for c, lst in by_column.items()
-             if c and c in df.columns and sum(ch.costly for ch in lst) >= value_first_min}
-    parts = []
+             if c and c in df.columns and sum(ch.costly for ch in lst) >= value_first_min and mostly_repeated(df, c)}
     rowwise = [chk for chk in checks if (chk.column or "") not in heavy]
     if rowwise:
         parts.append(evaluate(df, rowwise, batch_size, by=by))
@@ -200,11 +227,10 @@ def breakdown(df: DataFrame, checks: list[RowCheck], dimensions: dict[str, Colum
     Returns rule_id, dimension, value, total_rows and failed_rows. NULL is a
     value of its own; values without rows in a check's scope are left out.
     """
-    named = F.array(*[F.struct(F.lit(name).alias("_dimension"), value.cast("string").alias("_value"))
-                      for name, value in dimensions.items()])
-    counts = evaluate_table(df.select("*", F.inline(named)), checks, by=("_dimension", "_value"))
+    dealt = df.select("*", *[value.cast("string").alias(f"_by_{name}") for name, value in dimensions.items()])
+    counts = evaluate_table(dealt, checks, by=tuple(f"_by_{name}" for name in dimensions))
     return counts.where(F.col("total_rows") > 0).select(
-        F.col("check").alias("rule_id"), F.col("_dimension").alias("dimension"), F.col("_value").alias("value"),
+        F.col("check").alias("rule_id"), F.substring("_dimension", 5, 1000).alias("dimension"), F.col("_value").alias("value"),
         "total_rows", "failed_rows")
 
 

@@ -79,7 +79,7 @@ class RuleSpec:
 
     @property
     def kind(self) -> str | None:
-        return RULE_KINDS.get((self.rule_type or "").strip().lower())
+        return RULE_KINDS.get(self.rule_type or "")
 
     # -- single-table parameters -------------------------------------------
     @property

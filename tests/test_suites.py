@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from assayer.functions.stats import function_exists
 from assayer.plans.complex import complex_members, complex_verdicts
 from assayer.plans.rules import rule_from_row
 from assayer.plans.suite import run_rules
@@ -124,6 +125,40 @@ def test_invalid_regex_and_unknown_type_stay_isolated(spark, seed):
     assert (res["good"].total_rows, res["good"].failed_rows, res["good"].status) == (8, 0, "PASS")
 
 
+ODD_PARAMETERS = [
+    ("data_continuity", "employees", "id", {"increment": "two"}),
+    ("data_continuity", "employees", "id", {"increment": 1.5}),
+    ("data_continuity", "employees", "id", {"increment": [1]}),
+    ("data_continuity", "employees", "id", {"start_value": "first"}),
+    ("value_range", "customers", "age", {"min_value": "young"}),
+    ("value_range", "customers", "age", {"max_value": {"years": 9}}),
+    ("value_range", "transactions", "amount_usd", {"min_value": [1, 2]}),
+    ("value_template", "customers", "email", {"pattern": "[a"}),
+    ("data_type_check", "customers", "age", {"expected_type": "number of years"}),
+    ("same_statistical_comparison", "table_a", "branch_code", {"table1": 5, "table2": {"table": "table_b"}}),
+    ("same_statistical_comparison", "table_a", "branch_code", {"comparison_operator": "<>", "table2": {"table": "table_b"}}),
+    ("same_statistical_comparison", "table_a", "branch_code", {"function": "size", "table2": {"table": "table_b"}}),
+    ("same_statistical_comparison", "table_a", "branch_code", {"function": "map_keys", "table2": {"table": "table_b"}}),
+    ("different_statistical_comparison", "table_a", None, {"table1": {"columns": 3}, "table2": {"table": "table_b", "columns": ["total"]}}),
+    ("VALUE_RANGE", "customers", "age", {"min_value": 18}),
+]
+
+
+def test_odd_parameters_stop_no_other_rule(spark, seed):
+    odd = [rule(f"odd{i}", *definition) for i, definition in enumerate(ODD_PARAMETERS)]
+    res = by_id(run_rules(spark, seed, [*odd, *RULE_SET_A]))
+    assert {r.rule_id: res[r.rule_id].status for r in odd} == {r.rule_id: "ERROR" for r in odd}
+    assert all(res[r.rule_id].error_message for r in odd)
+    assert {k: tuple(res[k][6:9]) for k in EXPECTED_A} == {k: v[:3] for k, v in EXPECTED_A.items()}
+    checked = {r.rule_id: r.runnable for r in validate_rules(spark, seed, [*odd, *RULE_SET_A]).collect()}
+    assert not any(checked[r.rule_id] for r in odd) and all(checked[k] for k in EXPECTED_A)
+
+
+def test_aggregates_of_other_types_are_known(spark):
+    assert all(function_exists(spark, name) for name in ("sum", "bool_and", "median", "STDDEV"))
+    assert not any(function_exists(spark, name) for name in ("size", "flatten", "abs", "nothing_like_it", ""))
+
+
 def test_alternative_parameter_names_are_honoured(spark, seed):
     r = rule("alt", "different_statistical_comparison", "table_a", "amount",
              {"comparison_operator": "=",
