@@ -58,6 +58,28 @@ def _without_exponent(text: Column) -> Column:
     return F.when(text.rlike(r"^-?\d"), plain).otherwise(text)
 
 
+def numeric_order(text: Column) -> Column:
+    """A key that sorts texts of plain decimal numbers by their value, whatever their length.
+
+    Numbers are compared by sign, then by the digits before the point (more of
+    them are larger), then by those after it. For negative numbers each digit
+    is replaced by what it lacks to nine, which turns the order round; a mark
+    after the last digit puts -0.55 before -0.5.
+    """
+    size = F.ltrim(text, F.lit("-"))
+    whole = F.ltrim(F.substring_index(size, ".", 1), F.lit("0"))
+    fraction = F.when(size.contains("."), F.rtrim(F.substring_index(size, ".", -1), F.lit("0"))).otherwise("")
+    negative = text.startswith("-") & ((whole != "") | (fraction != ""))
+
+    def turned(digits: Column) -> Column:
+        return F.concat(F.translate(digits, "0123456789", "9876543210"), F.lit("~"))
+
+    return F.struct(
+        F.when(negative, -1).otherwise(1).alias("sign"), F.when(negative, -F.length(whole)).otherwise(F.length(whole)).alias("digits"),
+        F.when(negative, turned(whole)).otherwise(whole).alias("whole"), F.when(negative, turned(fraction)).otherwise(fraction).alias("fraction"),
+    )
+
+
 def type_class(dtype: T.DataType) -> str:
     """numeric, datetime or text."""
     if isinstance(dtype, T.NumericType):

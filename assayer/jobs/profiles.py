@@ -57,18 +57,13 @@ def upload_inferred_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     records = CL.data_lines(lines).select("file_name", fields.alias("_f"))
     cells = F.array(*[F.struct(F.lit(i + 1).alias("ordinal"), CL.null_tokens(F.col(f"_f._c{i}")).alias("value"))
                       for i in range(width)])
-    per_field = records.select("file_name", F.inline(cells))
-    per_field = per_field.join(names, ["file_name", "ordinal"])
-    prof = PR.inferred_profile(per_field, ["file_name", "column_name", "ordinal"])
+    # Cells are counted by file and place; only then do the few columns get their names.
+    found = PR.inferred_profile(records.select("file_name", F.inline(cells)), ["file_name", "ordinal"])
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("total_count", "unique_count", "null_count")]
     # A file whose header has a column but no record lines still gets a row.
-    empty = names.join(prof.select("file_name", "ordinal"), ["file_name", "ordinal"], "left_anti").select(
-        "file_name", "column_name", "ordinal", F.lit("text").alias("type_class"), F.lit(False).alias("nullable"),
-        F.lit(0).cast("long").alias("total_count"), F.lit(0).cast("long").alias("unique_count"),
-        F.lit(0).cast("long").alias("null_count"), F.lit(None).cast("string").alias("min_value"),
-        F.lit(None).cast("string").alias("max_value"))
-    return prof.unionByName(empty).select(
-        "file_name", "column_name", F.col("ordinal").cast("int").alias("ordinal"), "type_class", "nullable",
-        "total_count", "unique_count", "null_count", "min_value", "max_value")
+    return names.join(found, ["file_name", "ordinal"], "left").select(
+        "file_name", "column_name", F.col("ordinal").cast("int").alias("ordinal"), F.coalesce("type_class", F.lit("text")).alias("type_class"),
+        F.coalesce("nullable", F.lit(False)).alias("nullable"), *counts, "min_value", "max_value")
 
 
 def customer_column_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def verdict_changes_by_period(spark: SparkSession, data_dir: str, path: str | No
             table = tables.table(name)
             dated = "created_at" in table.columns and name not in ("branches", "rule_catalog")
             seen[name] = table.where(F.col("created_at") < end) if dated else table
-        RP.append_history(run_rules_isolated(spark, TableCatalog(spark, seen), rules), path, run_id)
+        RP.append_history(run_rules_isolated(spark, TableCatalog(spark, seen), rules), path, run_id, dt.datetime.fromisoformat(until).replace(tzinfo=dt.timezone.utc))
     return RP.verdict_changes(RP.read_history(spark, path))
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from assayer.functions.text import is_orderable, session_time_zone, type_class, value_text
+from assayer.functions.text import is_orderable, numeric_order, session_time_zone, type_class, value_text
 
 PROFILE_COLUMNS = [
     "table_name", "column_name", "ordinal", "data_type", "type_class", "nullable", "total_count",
@@ -240,7 +240,7 @@ def inferred_profile(fields: DataFrame, group_cols: list[str], value_col: str =
     v = F.col(value_col)
     is_num = v.rlike(_NUMBER_TEXT)
     is_date = v.rlike(_DATE_TEXT) & F.try_to_date(v, "yyyy-MM-dd").isNotNull()
-    num = F.when(is_num, v.try_cast("decimal(38,10)"))
+    num = F.when(is_num, numeric_order(v))
     agg = fields.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("total_count"),
         F.count(v).alias("_nonnull"),

@@ -1,21 +1,21 @@
 """Storing run results: result folders, a run history, and validation reports.
 
-Result folders are partitioned by table_name and run_id. Every write of a
-run appends its rows under a fresh ``write_id`` and then records that
-write_id as the run's current one in a small manifest (one row per run,
-replaced atomically by dynamic partition overwrite). Readers keep only the
-current write of each run, so writing a run again replaces all of its rows,
-also for tables the new write no longer has, and a write stopped at any
-point leaves the previous complete run visible. Nothing is ever deleted.
-History and report tables hold one partition per run and use dynamic
-partition overwrite directly. Nothing about connections (URLs, users,
-passwords) is part of any written row.
+A result folder is partitioned by table_name and run_id, and any reader finds
+each run in it once. A write first stores the whole run under ``_writes``, which
+readers skip, and then publishes it: the run's partitions are replaced, and those
+of tables that the new write no longer has are left with no rows. A write stopped
+before publishing changes nothing that readers see; one stopped in the middle is
+finished from the whole copy by ``publish_results``.
+
+History and report tables hold one partition per run and use dynamic partition
+overwrite directly. Nothing about connections (URLs, users, passwords) is part
+of any written row.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,9 +30,9 @@ RESULT_FILE_COLUMNS = ["run_id", "run_ts", "table_name", "rules_count", "rule_id
 HISTORY_COLUMNS = ["run_id", "rule_id", "status", "total_rows", "failed_rows", "passed_rows"]
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+def _overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_cols).parquet(path))
+       .partitionBy(*partition_cols).format(fmt).save(path))
 
 
 def rule_tables(spark: SparkSession, rules: list[RuleSpec], primary_table: str | None = None) -> DataFrame:
@@ -54,13 +54,13 @@ def result_rows(results: DataFrame, tables: DataFrame, run_id: str, run_ts: dt.d
     )
 
 
-MANIFEST = "_manifest"
+WRITES = "_writes"
 # Declared schema of result files; partition columns (from folder names) stay text, so
 # run ids such as "007" are not read back as numbers.
 RESULT_SCHEMA = (
     "run_ts timestamp, rules_count bigint, rule_id string, rule_set string, rule_name string, rule_type string, "
     "severity string, status string, total_rows bigint, failed_rows bigint, passed_rows bigint, "
-    "table1_stat string, table2_stat string, error_message string, table_name string, run_id string, write_id string"
+    "table1_stat string, table2_stat string, error_message string, table_name string, run_id string"
 )
 
 
@@ -68,47 +68,55 @@ def write_results(results: DataFrame, tables: DataFrame, path: str, run_id: str,
                   run_ts: dt.datetime | None = None, fmt: str = "parquet") -> None:
     """Store a run's results under ``path``, partitioned by table_name and run_id.
 
-    ``fmt`` is the file format of the result rows (``parquet`` or ``json``).
+    Writing a run again replaces all of its rows. ``fmt`` is the file format of
+    the result rows (``parquet`` or ``json``).
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
-    write_id = uuid.uuid4().hex
-    rows = result_rows(results, tables, run_id, run_ts).withColumn("write_id", F.lit(write_id))
-    rows.write.mode("append").partitionBy("table_name", "run_id", "write_id").format(fmt).save(path)
-    spark = results.sparkSession
-    current = spark.createDataFrame([(run_id, write_id)], "run_id string, write_id string")
-    _overwrite_partitions(current, f"{path.rstrip('/')}/{MANIFEST}", ["run_id"])
+    _overwrite_partitions(result_rows(results, tables, run_id, run_ts), f"{path.rstrip('/')}/{WRITES}", ["run_id"], fmt)
+    publish_results(results.sparkSession, path, run_id, fmt)
+
+
+def publish_results(spark: SparkSession, path: str, run_id: str, fmt: str = "parquet") -> None:
+    """Show readers of ``path`` the last whole write of a run, and nothing else of that run.
+
+    Doing it again changes nothing.
+    """
+    whole = spark.read.schema(RESULT_SCHEMA).format(fmt).load(f"{path.rstrip('/')}/{WRITES}").where(F.col("run_id") == run_id)
+    _overwrite_partitions(whole, path, ["table_name", "run_id"], fmt)
+    published = spark.read.schema(RESULT_SCHEMA).format(fmt).load(path).where(F.col("run_id") == run_id)
+    files = published.select("table_name", F.col("_metadata.file_path").alias("file"))
+    left_over = files.join(whole.select("table_name"), "table_name", "left_anti").select("file").distinct()
+    # A run has a folder per table: a short list.
+    for folder in sorted({unquote(r.file).rsplit("/", 1)[0] for r in left_over.collect()}):
+        whole.drop("table_name", "run_id").limit(0).write.mode("overwrite").format(fmt).save(folder)
 
 
 def read_results(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The current write of every run stored under ``path``."""
-    data = spark.read.schema(RESULT_SCHEMA).format(fmt).load(path)
-    current = spark.read.schema("write_id string, run_id string").parquet(f"{path.rstrip('/')}/{MANIFEST}")
-    keys = [F.col("run_id").cast("string").alias("run_id"), F.col("write_id").cast("string").alias("write_id")]
-    kept = data.select("*", *[k.alias(f"_{n}") for k, n in zip(keys, ["run_id", "write_id"])]).join(
-        current.select(*keys).withColumnRenamed("run_id", "_run_id").withColumnRenamed("write_id", "_write_id"),
-        ["_run_id", "_write_id"], "left_semi")
-    return kept.withColumn("run_id", F.col("_run_id")).select(*RESULT_FILE_COLUMNS)
+    """Every run's results stored under ``path``."""
+    return spark.read.schema(RESULT_SCHEMA).format(fmt).load(path).select(*RESULT_FILE_COLUMNS)
 
 
-def append_history(results: DataFrame, path: str, run_id: str) -> None:
+def append_history(results: DataFrame, path: str, run_id: str, run_ts: dt.datetime | None = None) -> None:
     """Add a run's results to the history table; a repeated run_id replaces its rows."""
-    rows = results.select(F.lit(run_id).alias("run_id"), *HISTORY_COLUMNS[1:])
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
+    rows = results.select(F.lit(run_id).alias("run_id"), F.lit(run_ts).cast("timestamp").alias("run_ts"), *HISTORY_COLUMNS[1:])
     _overwrite_partitions(rows, path, ["run_id"])
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    schema = "rule_id string, status string, total_rows bigint, failed_rows bigint, passed_rows bigint, run_id string"
-    return spark.read.schema(schema).parquet(path).select(*HISTORY_COLUMNS)
+    """``HISTORY_COLUMNS`` and ``run_ts`` of every stored run."""
+    schema = "run_ts timestamp, rule_id string, status string, total_rows bigint, failed_rows bigint, passed_rows bigint, run_id string"
+    return spark.read.schema(schema).parquet(path).select(*HISTORY_COLUMNS, "run_ts")
 
 
 def verdict_changes(history: DataFrame) -> DataFrame:
-    """Rules whose status differs from the run before, in order of ``run_id``.
+    """Rules whose status differs from the run before, in order of ``run_ts``.
 
     A rule that the run before did not hold gives no row.
     """
-    runs = history.select("run_id").distinct()
+    runs = history.groupBy("run_id").agg(F.min("run_ts").alias("_ts"))
     # One row per run: a short list, ordered to number the runs.
-    numbered = runs.withColumn("_run", F.row_number().over(Window.orderBy("run_id")))
+    numbered = runs.withColumn("_run", F.row_number().over(Window.orderBy("_ts", "run_id"))).drop("_ts")
     rule = Window.partitionBy("rule_id").orderBy("_run")
     before = {c: F.lag(c).over(rule) for c in ("_run", "status", "failed_rows")}
     pairs = history.join(F.broadcast(numbered), "run_id").select(

@@ -63,9 +63,9 @@ def test_references_are_found_by_value(spark, tmp_path):
 
 def test_only_rules_whose_status_moved_are_changes(spark):
     history = spark.createDataFrame(
-        [("r1", "a", "PASS", 0), ("r2", "a", "FAIL", 2), ("r3", "a", "FAIL", 5), ("r1", "b", "PASS", 0), ("r3", "b", "FAIL", 1)],
-        "run_id string, rule_id string, status string, failed_rows bigint")
-    assert rows(verdict_changes(history)) == [("r2", "a", "PASS", "FAIL", 0, 2)]
+        [("r2", 1, "a", "PASS", 0), ("r10", 2, "a", "FAIL", 2), ("r11", 3, "a", "FAIL", 5), ("r2", 1, "b", "PASS", 0), ("r11", 3, "b", "FAIL", 1)],
+        "run_id string, run_ts int, rule_id string, status string, failed_rows bigint").withColumn("run_ts", F.timestamp_seconds("run_ts"))
+    assert rows(verdict_changes(history)) == [("r10", "a", "PASS", "FAIL", 0, 2)]
 
 
 def test_breakdown_adds_up_to_each_rule(spark):

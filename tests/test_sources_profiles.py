@@ -10,6 +10,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from assayer.functions.text import numeric_order
 from assayer.operators import profile as PR
 from assayer.operators import suggest as SG
 from assayer.operators.uploads import validate_uploads
@@ -235,3 +236,13 @@ def test_command_line_validates_and_profiles(spark, sf_small, capsys):
     assert "r_edge_002" in out and "invalid regular expression" in out
     assert main(["profile", "--data", sf_small, "--table", "customers", "--approx"]) == 0
     assert "customer_id" in capsys.readouterr().out
+
+
+def test_long_numbers_in_text_are_ordered_by_value(spark):
+    numbers = ["0.00000000001", "0.00000000003", "-0.55", "-0.5", "-0", "0.0", "007", "7.10", "7.1000001", "9" * 31, "1" + "0" * 31, "-" + "9" * 40, "-12", "-3", "12", "3", "-0.05"]
+    frame = spark.createDataFrame([(x,) for x in numbers], "t string").repartition(3)
+    found = [r.t for r in frame.orderBy(numeric_order(F.col("t"))).collect()]
+    assert [Decimal(x) for x in found] == sorted(map(Decimal, numbers))
+    cells = frame.select(F.lit(1).alias("g"), F.col("t").alias("value"))
+    row = PR.inferred_profile(cells.where("length(t) > 30 OR t LIKE '0.000%'"), ["g"]).first()
+    assert (row.min_value, row.max_value, row.type_class) == ("-" + "9" * 40, "1" + "0" * 31, "numeric")

@@ -102,6 +102,20 @@ def test_rewriting_a_run_replaces_its_rows(spark):
     assert back.where("run_id = 'run-b'").count() == 2
     run_a = back.where("run_id = 'run-a'").collect()
     assert [(r.rule_id, r.table_name, r.rules_count) for r in run_a] == [("r1", "t1", 1)]
+    # Any reader of the folder finds each run once, however odd a table's name is.
+    odd = spark.createDataFrame([("r1", "a b/c%20:é")], "rule_id string, table_name string")
+    RP.write_results(res.where("rule_id = 'r1'"), odd, path, "run-a")
+    RP.write_results(res, tables, path, "run-a")
+    plain = spark.read.parquet(path)
+    assert sorted((r.run_id, r.rule_id, r.table_name) for r in plain.collect()) == [(run, f"r{i}", f"t{i}") for run in ("run-a", "run-b") for i in (1, 2)]
+    # A write stopped after storing its whole copy shows nothing yet, and is finished later.
+    whole = spark.read.parquet(f"{path}/{RP.WRITES}").where("run_id = 'run-b' AND rule_id = 'r2'")
+    whole = spark.createDataFrame(whole.collect(), whole.schema)
+    RP._overwrite_partitions(whole, f"{path}/{RP.WRITES}", ["run_id"])
+    assert spark.read.parquet(path).where("run_id = 'run-b'").count() == 2
+    for _ in range(2):
+        RP.publish_results(spark, path, "run-b")
+        assert [r.rule_id for r in spark.read.parquet(path).where("run_id = 'run-b'").collect()] == ["r2"]
     history = tempfile.mkdtemp(prefix="assayer-history-") + "/h"
     RP.append_history(res, history, "x")
     RP.append_history(res, history, "x")
