@@ -16,6 +16,10 @@ single partition. Here the answer is computed from order-preserving buckets:
 3. A final global aggregate adds up runs of consecutive buckets, adjacent
    edge mismatches and surplus rows.
 
+Ids that should run 1, 2, 3 are summarised further: 64 neighbouring ids share one
+word with a bit each (:mod:`assayer.operators.words`), in which steps are counted
+by comparing the word with itself, moved by one.
+
 The result is exact and independent of storage order and partitioning.
 """
 
@@ -28,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assayer.operators.checks import RESULT_COLUMNS, column_type, with_status
+from assayer.operators.words import FIRST, STEPS, words_of
 
 _EPOCH_NTZ = "1970-01-01 00:00:00"
 
@@ -154,10 +159,29 @@ def check_sequence(df: DataFrame, column: str, increment: int = 1, start_value=N
     keys = df.select(sequence_key(F.col(column), dtype).alias("_v"))
     if start_value is not None and isinstance(dtype, T.DateType) and not isinstance(start_value, int):
         start_value = None if start_value is None else _date_number(start_value)
+    if int(increment) == 1:
+        return _unit_sequence(keys, start_value)
     totals = sequence_totals(keys, int(increment))
     return result_row(totals, sequence_failures(totals, int(increment), start_value))
 
 
+def _unit_sequence(keys: DataFrame, start_value=None) -> DataFrame:
+    """``check_sequence`` with steps of one, from a row per 64 ids."""
+    words = words_of(keys, "_v")
+    inside = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.coalesce(F.sum(F.when(F.col("word").isNotNull(), F.col("n"))), F.lit(0)).alias("nonnull"),
+        F.coalesce(F.sum(F.expr(STEPS)), F.lit(0)).alias("steps"), F.min(F.expr(FIRST)).alias("first"))
+    # A step from one word to the next: the highest bit here, the lowest there.
+    edges = F.array(F.when(F.col("bits") < 0, F.try_add(F.col("word"), F.lit(1).cast("long"))), F.when(F.col("bits").bitwiseAND(1) == 1, F.col("word")))
+    met = words.select(F.explode(edges).alias("k")).where("k IS NOT NULL").groupBy("k").count()
+    # Both sides are one-row aggregates.
+    totals = inside.crossJoin(met.agg(F.count_if(F.col("count") == 2).alias("crossing")))
+    failed = F.when(F.col("nonnull") > 0, F.col("nonnull") - 1 - F.col("steps") - F.col("crossing")).otherwise(0)
+    if start_value is not None:
+        failed = failed + F.coalesce((F.col("first") != F.lit(int(start_value))).cast("long"), F.lit(0))
+    return result_row(totals, failed)
+
+
 def _date_number(value) -> int:
     import datetime as dt
     d = value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))

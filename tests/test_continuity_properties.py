@@ -24,7 +24,7 @@ def brute_gaps(values, limit):
 
 
 @settings(max_examples=25, deadline=None)
-@given(st.lists(st.one_of(st.none(), st.integers(-40, 40)), max_size=40), st.integers(1, 5),
+@given(st.lists(st.one_of(st.none(), st.integers(-70, 70), st.sampled_from([-2**63, -2**63 + 1, 2**63 - 1, 62, 63, 64])), max_size=60), st.sampled_from([1, 1, 2, 5]),
        st.one_of(st.none(), st.integers(-3, 3)), st.integers(1, 6))
 def test_sequence_equals_brute_force(spark, values, increment, start, partitions):
     df = spark.createDataFrame([(v,) for v in values], "v bigint").repartition(partitions)
