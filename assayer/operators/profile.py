@@ -5,15 +5,16 @@ A table's profile takes two passes over one scan's columns:
 * one aggregate with a row count and, per column, a non-null count and min
   and max in the column's own order (reshaped to a row per column with
   ``inline``);
-* distinct (column, value-as-text) pairs, one shuffle with map-side partial
-  aggregation, which gives both the exact distinct count of every column and
-  its example values.
-
-Text forms keep distinct values distinct (integers plainly, decimals at
-their scale, timestamps to the microsecond), so counting distinct pairs per
-column is the exact distinct count. This replaces Spark's rewrite of many
-``count(DISTINCT c)`` in one aggregate, which expands every row once per
-column inside a three-level aggregate and was several times slower here.
+* distinct (column, value) pairs, which give both the exact distinct count of
+  every column and its example values.
+
+Whole numbers, dates, timestamps and decimals of up to 18 digits take part as
+64-bit words that hold 64 neighbouring values each (see
+:mod:`assayer.operators.words`), so a column of ids is not shuffled value by
+value. Other columns take part as text. Columns are named by a number until
+the end. This replaces Spark's rewrite of many ``count(DISTINCT c)`` in one
+aggregate, which expands every row once per column inside a three-level
+aggregate and was several times slower here.
 ``approx=True`` uses mergeable HLL sketches instead, for very wide or large
 tables.
 
@@ -25,11 +26,15 @@ the sub-bucket count of candidates per column for the final cut.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from decimal import Decimal
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assayer.functions.text import is_orderable, numeric_order, session_time_zone, type_class, value_text
+from assayer.operators.words import words_of
 
 PROFILE_COLUMNS = [
     "table_name", "column_name", "ordinal", "data_type", "type_class", "nullable", "total_count",
@@ -39,8 +44,11 @@ PROFILE_COLUMNS = [
 SAMPLE_SIZE = 10
 
 
-def _counts(spark: SparkSession, df: DataFrame, table_name: str | None, approx: bool) -> DataFrame:
-    """One row per column with counts and extremes (unique_count only when ``approx``)."""
+def _counts(spark: SparkSession, df: DataFrame, table_name: str | None, approx: bool, first_id: int = 0) -> DataFrame:
+    """One row per column with counts and extremes (unique_count only when ``approx``).
+
+    ``column_id`` numbers the columns from ``first_id`` on.
+    """
     tz = session_time_zone(spark)
     aggs = [F.count(F.lit(1)).alias("_total")]
     rows = []
@@ -56,6 +64,7 @@ def _counts(spark: SparkSession, df: DataFrame, table_name: str | None, approx:
         hi = F.col(f"hi{i}") if is_orderable(f.dataType) else F.lit(None).cast("string")
         unique = F.col(f"u{i}").cast("long") if approx else F.lit(None).cast("long")
         rows.append(F.struct(
+            F.lit(first_id + i).alias("column_id"),
             F.lit(f.name).alias("column_name"),
             F.lit(i + 1).alias("ordinal"),
             F.lit(f.dataType.simpleString()).alias("data_type"),
@@ -75,39 +84,91 @@ def profile_tables(spark: SparkSession, tables: dict[str, DataFrame], approx: bo
     """Profiles of several tables, one row per table and column (``PROFILE_COLUMNS``).
 
     Each table's counts are one aggregate over its own scan; the distinct
-    (table, column, value) triples of all tables go through one shared
-    shuffle, which yields exact distinct counts and example values for every
-    table at once.
+    values of all tables go through two shared shuffles, one for numbers and
+    one for texts, which yield exact distinct counts and example values for
+    every table at once.
     """
-    parts = [_counts(spark, df, name, approx) for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    keys = ["table_name", "column_name"]
+    parts, first_id = [], 0
+    for name, df in tables.items():
+        parts.append(_counts(spark, df, name, approx, first_id))
+        first_id += len(df.columns)
+    out = reduce(DataFrame.unionByName, parts)
     if approx:
         if samples:
-            picked = [cheap_sample_values(spark, df).withColumn("table_name", F.lit(name))
-                      for name, df in tables.items()]
-            found = picked[0]
-            for p in picked[1:]:
-                found = found.unionByName(p)
-            out = out.join(found, keys, "left")
+            picked = [cheap_sample_values(spark, df).withColumn("table_name", F.lit(name)) for name, df in tables.items()]
+            out = out.join(reduce(DataFrame.unionByName, picked), ["table_name", "column_name"], "left")
     else:
-        cells = None
-        for name, df in tables.items():
-            c = distinct_cells(spark, df, distinct=False).withColumn("table_name", F.lit(name))
-            cells = c if cells is None else cells.unionByName(c)
-        cells = cells.distinct()
-        counts = cells.groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("_u"))
-        out = (out.join(counts, keys, "left")
-               .withColumn("unique_count", F.coalesce(F.col("_u"), F.lit(0).cast("long"))).drop("_u"))
-        if samples:
-            out = out.join(first_values(cells, keys), keys, "left")
+        found = distinct_values(spark, list(tables.values()), samples)
+        out = out.drop("unique_count").join(found, "column_id", "left").withColumn("unique_count", F.coalesce("unique_count", F.lit(0).cast("long")))
     if "sample_values" not in out.columns:
         out = out.withColumn("sample_values", F.lit(None).cast("array<string>"))
     return out.select(*PROFILE_COLUMNS)
 
 
+def number_key(col: Column, dtype: T.DataType) -> Column | None:
+    """``col`` as a bigint that is different for different values, or None for types without one."""
+    if isinstance(dtype, T.IntegralType):
+        return col.cast("long")
+    if isinstance(dtype, T.DecimalType) and dtype.precision <= 18:
+        return (col * F.lit(Decimal(10**dtype.scale))).cast("long")
+    if isinstance(dtype, (T.DateType, T.TimestampType)):
+        return F.unix_date(col).cast("long") if isinstance(dtype, T.DateType) else F.unix_micros(col)
+    return None
+
+
+def number_text(key: Column, dtype: T.DataType, time_zone: str) -> Column:
+    """The text of the value that :func:`number_key` turned into ``key``."""
+    if isinstance(dtype, T.DecimalType):
+        value = key.cast("decimal(18,0)") * F.lit(Decimal(1).scaleb(-dtype.scale))
+    elif isinstance(dtype, T.DateType):
+        value = F.date_from_unix_date(key.cast("int"))
+    elif isinstance(dtype, T.TimestampType):
+        value = F.timestamp_micros(key)
+    else:
+        value = key
+    return value_text(value.cast(dtype), dtype, time_zone)
+
+
+def distinct_values(spark: SparkSession, tables: list[DataFrame], samples: bool) -> DataFrame:
+    """``column_id``, ``unique_count`` and, if asked for, ``sample_values`` of every column with values.
+
+    Columns are numbered through all tables.
+    """
+    tz = session_time_zone(spark)
+    numbers, texts, of_type, first_id = [], [], {}, 0
+    for df in tables:
+        keyed, written = [], []
+        for i, f in enumerate(df.schema.fields, first_id):
+            c = F.col(f"`{f.name}`")
+            key = number_key(c, f.dataType)
+            if key is None:
+                written.append(F.struct(F.lit(i).alias("column_id"), value_text(c, f.dataType, tz).alias("value")))
+            else:
+                keyed.append(F.struct(F.lit(i).alias("column_id"), key.alias("value")))
+                of_type.setdefault(f.dataType, []).append(i)
+        first_id += len(df.columns)
+        for found, into in ((keyed, numbers), (written, texts)):
+            if found:
+                into.append(df.select(F.inline(F.array(*found))).where("value IS NOT NULL"))
+    parts = []
+    if numbers:
+        words = words_of(reduce(DataFrame.unionAll, numbers), "value", ("column_id",))
+        part = words.groupBy("column_id").agg(F.sum(F.expr("bit_count(bits)")).cast("long").alias("unique_count"))
+        if samples:
+            # The first ten words of a column hold its ten smallest values, or all it has.
+            bits = F.expr(f"slice(filter(sequence(0, 63), b -> shiftrightunsigned(bits, b) & 1 = 1), 1, {SAMPLE_SIZE})")
+            few = first_rows(words, ["column_id"], "word").select("column_id", F.col("word"), F.explode(bits).alias("bit"))
+            value = F.col("word") * 64 + F.col("bit")
+            text = F.coalesce(*[F.when(F.col("column_id").isin(ids), number_text(value, dtype, tz)) for dtype, ids in of_type.items()])
+            part = part.join(first_values(few.select("column_id", text.alias("value")), ["column_id"]), "column_id")
+        parts.append(part)
+    if texts:
+        cells = reduce(DataFrame.unionAll, texts).distinct()
+        part = cells.groupBy("column_id").agg(F.count(F.lit(1)).alias("unique_count"))
+        parts.append(part.join(first_values(cells, ["column_id"]), "column_id") if samples else part)
+    return reduce(DataFrame.unionByName, parts)
+
+
 def profile(spark: SparkSession, df: DataFrame, table_name: str | None = None, approx: bool = False,
             samples: bool = True) -> DataFrame:
     """One row per column, in the layout of ``PROFILE_COLUMNS``."""
@@ -126,18 +187,20 @@ def distinct_cells(spark: SparkSession, df: DataFrame, distinct: bool = True) ->
     return out.distinct() if distinct else out
 
 
-def first_values(cells: DataFrame, keys: list[str], k: int = SAMPLE_SIZE, spread: int = 64) -> DataFrame:
-    """(keys..., sample_values): the first ``k`` distinct values per key group, in bounded steps.
+def first_rows(rows: DataFrame, keys: list[str], order: str, k: int = SAMPLE_SIZE, spread: int = 64) -> DataFrame:
+    """The first ``k`` rows per key group by ``order``, in bounded steps.
 
-    ``cells`` holds distinct (keys..., value) rows. The first cut is taken per
-    key group and hash sub-bucket, so no task sorts a whole column; at most
-    ``k * spread`` candidates per group reach the final cut.
+    The first cut is taken per key group and hash sub-bucket, so no task sorts
+    a whole column; at most ``k * spread`` rows per group reach the final cut.
     """
-    sub = Window.partitionBy(*keys, F.pmod(F.xxhash64("value"), F.lit(spread))).orderBy("value")
-    cand = cells.withColumn("_rn", F.row_number().over(sub)).where(F.col("_rn") <= k).drop("_rn")
-    top = cand.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys).orderBy("value")))
-    picked = top.where(F.col("_rn") <= k)
-    return picked.groupBy(*keys).agg(F.array_sort(F.collect_list("value")).alias("sample_values"))
+    sub = Window.partitionBy(*keys, F.pmod(F.xxhash64(order), F.lit(spread))).orderBy(order)
+    few = rows.withColumn("_rn", F.row_number().over(sub)).where(F.col("_rn") <= k)
+    return few.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys).orderBy(order))).where(F.col("_rn") <= k).drop("_rn")
+
+
+def first_values(cells: DataFrame, keys: list[str], k: int = SAMPLE_SIZE, spread: int = 64) -> DataFrame:
+    """(keys..., sample_values): the first ``k`` values per key group of distinct (keys..., value) rows."""
+    return first_rows(cells, keys, "value", k, spread).groupBy(*keys).agg(F.array_sort(F.collect_list("value")).alias("sample_values"))
 
 
 def sample_values(spark: SparkSession, df: DataFrame, k: int = SAMPLE_SIZE, spread: int = 64,

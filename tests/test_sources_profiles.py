@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import random
 import tempfile
 from decimal import Decimal
 
@@ -246,3 +247,22 @@ def test_long_numbers_in_text_are_ordered_by_value(spark):
     cells = frame.select(F.lit(1).alias("g"), F.col("t").alias("value"))
     row = PR.inferred_profile(cells.where("length(t) > 30 OR t LIKE '0.000%'"), ["g"]).first()
     assert (row.min_value, row.max_value, row.type_class) == ("-" + "9" * 40, "1" + "0" * 31, "numeric")
+
+
+def test_distinct_counts_and_examples_of_every_type(spark):
+    draw = random.Random(8)
+    rows = []
+    for i in range(400):
+        n = draw.choice([None, draw.randint(-300, 300), -2**63, 2**63 - 1])
+        rows.append((n, draw.choice([None, 1, 2, -3]), None if n is None else Decimal(n % 997 - 500) / 100, Decimal(i % 7), dt.date(2024, 1, 1) + dt.timedelta(days=i % 90),
+                     dt.datetime(1969, 12, 31, 23, 59, 59, i % 50), float(i % 13), f"v{i % 21}", i % 2 == 0, [i % 5]))
+    df = spark.createDataFrame(rows, "a bigint, b tinyint, c decimal(18,2), d decimal(38,0), e date, f timestamp, g double, h string, i boolean, j array<int>").repartition(3)
+    found = {r.column_name: r for r in PR.profile(spark, df).collect()}
+    tz = PR.session_time_zone(spark)
+    for field in df.schema.fields:
+        texts = {r[0] for r in df.select(PR.value_text(F.col(field.name), field.dataType, tz)).distinct().collect()} - {None}
+        row = found[field.name]
+        assert row.unique_count == len(texts), field
+        assert len(set(row.sample_values)) == len(row.sample_values) == min(10, len(texts)) and set(row.sample_values) <= texts, field
+    nothing = PR.profile(spark, df.limit(0)).collect()
+    assert len(nothing) == 10 and all(r.unique_count == 0 and r.sample_values is None for r in nothing)
