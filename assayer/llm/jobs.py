@@ -122,7 +122,9 @@ def whitened_embeddings(spark: SparkSession, folder: str, components: int = 32)
     sums = F.array(*[F.lit(s).cast("long") for s in model.sums])
     apart = F.zip_with("vector", sums, lambda x, s: (x * model.n - s) * (x * model.n - s))
     explained = F.array(*[F.lit(float(e / model.total_variance)) for e in model.variances]).cast("array<double>")
-    rows = found.select("vec_id", F.aggregate(apart, F.lit(0).cast("long"), lambda a, b: a + b).alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    # Summed before the components become rows, which would repeat the sum for each.
+    summed = found.select("vec_id", F.aggregate(apart, F.lit(0).cast("long"), lambda a, b: a + b).alias("deviation"), "whitened")
+    rows = summed.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
     return rows.select(
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
         F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"),
