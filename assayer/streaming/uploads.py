@@ -25,7 +25,7 @@ def decoded_name(name: Column) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def landing_files(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
+def landing_files(spark: SparkSession, landing: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """(file_name, value) for each new file in ``landing``."""
     return (spark.readStream.format("text").option("wholetext", True)
             .option("maxFilesPerTrigger", int(max_files_per_trigger)).load(landing)
@@ -39,7 +39,7 @@ def file_lines(files: DataFrame) -> DataFrame:
                         F.regexp_replace("line", "\r$", "").alias("line"))
 
 
-def upload_stream(spark: SparkSession, landing: str, checkpoint: str, output: str, max_files_per_trigger: int = 1,
+def upload_stream(spark: SparkSession, landing: str, checkpoint: str, output: str, max_files_per_trigger: int = 1000,
                   **trigger) -> StreamingQuery:
     """Start validating files landing in ``landing``; results go to ``output``."""
     def handler(batch: DataFrame, batch_id: int) -> None:

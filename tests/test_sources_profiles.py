@@ -189,6 +189,11 @@ def test_jdbc_ranges_read_every_row_once(spark):
         got = J.read_ranges(spark, url, "items", "k", lower, upper, parts)
         assert got.rdd.getNumPartitions() == parts
         assert got.exceptAll(df).count() == 0 and df.exceptAll(got).count() == 0
+    for range_rows, parts in [(10, 5), (45, 1), (44, 2), (1, 45), (1000, 1)]:
+        got = J.read_even_ranges(spark, url, "items", "k", range_rows)
+        assert got.rdd.getNumPartitions() == parts
+        assert max(got.groupBy(F.spark_partition_id()).count().toPandas()["count"]) <= range_rows + 1
+        assert got.exceptAll(df).count() == 0 and df.exceptAll(got).count() == 0
     assert J.key_bounds(spark, url, "items", "k") == (-5, 39)
     one = J.read_query(spark, url, 'SELECT COUNT(*) AS n FROM items').first()
     assert one[0] == len(rows)
