@@ -26,9 +26,12 @@ the sub-bucket count of candidates per column for the final cut.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from decimal import Decimal
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -176,17 +179,6 @@ def profile(spark: SparkSession, df: DataFrame, table_name: str | None = None, a
     return out.withColumn("table_name", F.lit(table_name).cast("string")).select(*PROFILE_COLUMNS)
 
 
-def distinct_cells(spark: SparkSession, df: DataFrame, distinct: bool = True) -> DataFrame:
-    """Non-null (column_name, value-as-text) pairs of every column, distinct unless asked otherwise."""
-    tz = session_time_zone(spark)
-    cells = F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), value_text(F.col(f"`{f.name}`"), f.dataType, tz).alias("value"))
-        for f in df.schema.fields
-    ])
-    out = df.select(F.inline(cells)).where(F.col("value").isNotNull())
-    return out.distinct() if distinct else out
-
-
 def first_rows(rows: DataFrame, keys: list[str], order: str, k: int = SAMPLE_SIZE, spread: int = 64) -> DataFrame:
     """The first ``k`` rows per key group by ``order``, in bounded steps.
 
@@ -203,40 +195,31 @@ def first_values(cells: DataFrame, keys: list[str], k: int = SAMPLE_SIZE, spread
     return first_rows(cells, keys, "value", k, spread).groupBy(*keys).agg(F.array_sort(F.collect_list("value")).alias("sample_values"))
 
 
-def sample_values(spark: SparkSession, df: DataFrame, k: int = SAMPLE_SIZE, spread: int = 64,
-                  cells: DataFrame | None = None) -> DataFrame:
-    """(column_name, sample_values): min(k, distinct count) different values per column."""
-    cells = cells if cells is not None else distinct_cells(spark, df)
-    return first_values(cells, ["column_name"], k, spread)
-
-
-def cheap_sample_values(spark: SparkSession, df: DataFrame, k: int = SAMPLE_SIZE, classes: int = 1024) -> DataFrame:
-    """(column_name, sample_values) without shuffling every distinct value.
+def cheap_sample_values(spark: SparkSession, df: DataFrame, k: int = SAMPLE_SIZE) -> DataFrame:
+    """(column_name, sample_values): min(k, distinct count) different values per column, from one read.
 
-    Each column's values are split into ``classes`` hash classes and only the
-    smallest value per class survives partial aggregation, so at most
-    ``classes`` rows per column reach the shuffle; values from different
-    classes are different values. A column with fewer than ``k`` candidates
-    has fewer than ``k`` occupied classes: it is either small, or (rarely) its
-    values collided, so such columns alone get the exact pass. The result is
-    min(k, distinct count) different values for every column.
+    Each task keeps the ``k`` smallest different values of every column, so
+    only those are shuffled. Columns without values have no row.
     """
     tz = session_time_zone(spark)
-    cells = F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), value_text(F.col(f"`{f.name}`"), f.dataType, tz).alias("value"))
-        for f in df.schema.fields
-    ])
-    flat = df.select(F.inline(cells)).where(F.col("value").isNotNull())
-    cand = flat.groupBy("column_name", F.pmod(F.xxhash64("value"), F.lit(classes)).alias("_c")).agg(
-        F.min("value").alias("value"))
-    per_column = cand.groupBy("column_name").agg(
-        F.slice(F.array_sort(F.collect_list("value")), 1, k).alias("sample_values"),
-        F.count(F.lit(1)).alias("_n"))
-    short = [r.column_name for r in per_column.where(F.col("_n") < k).select("column_name").collect()]
-    if not short:
-        return per_column.select("column_name", "sample_values")
-    exact = sample_values(spark, df.select(*[F.col(f"`{c}`") for c in short]), k)
-    return per_column.where(~F.col("column_name").isin(short)).select("column_name", "sample_values").unionByName(exact)
+    names = df.columns
+    texts = df.select(*[value_text(F.col(f"`{f.name}`"), f.dataType, tz).alias(f"_{i}") for i, f in enumerate(df.schema.fields)])
+
+    def smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = [pa.array([], pa.string()) for _ in names]
+        for batch in batches:
+            for i, cells in enumerate(batch.columns):
+                cells = cells.cast(pa.string()).drop_null()
+                if len(kept[i]) == k:
+                    cells = cells.filter(pc.less(cells, kept[i][-1]))
+                if len(cells):
+                    values = pc.unique(pa.concat_arrays([kept[i], cells]))
+                    kept[i] = values.take(pc.array_sort_indices(values)[:k])
+        for name, values in zip(names, kept, strict=True):
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(values), pa.string()), values], ["column_name", "value"])
+
+    found = texts.mapInArrow(smallest, "column_name string, value string").distinct()
+    return first_values(found, ["column_name"], k)
 
 
 def profile_stats(spark: SparkSession, df: DataFrame) -> DataFrame:

@@ -59,3 +59,15 @@ def test_key_reconciliation_is_one_shuffle(spark, sf_mid):
     plan = physical(compare.loan_reconciliation(spark, sf_mid))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Join" not in plan
+
+
+def test_unusual_amounts_are_scored_beside_a_written_model(spark, sf_mid):
+    plan = physical(checks.unusual_amounts(spark, sf_mid))
+    assert len(scans_of(plan, "transactions")) == 1  # and one more to learn the model
+    assert "SortMergeJoin" not in plan
+
+
+def test_example_values_come_from_one_read(spark, sf_mid):
+    from assayer.jobs import profiles
+
+    assert len(scans_of(physical(profiles.customer_values(spark, sf_mid)), "customers")) == 1

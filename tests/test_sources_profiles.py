@@ -171,8 +171,10 @@ def test_cheap_samples_give_min_ten_distinct_values(spark):
     assert {k: len(set(v or [])) for k, v in got.items() if k != "d"} == {"a": 10, "b": 3, "c": 10}
     assert not got.get("d")
     assert set(got["b"]) == {"0", "1", "2"}
-    few_classes = {r.column_name: len(r.sample_values) for r in PR.cheap_sample_values(spark, df, classes=4).collect()}
-    assert few_classes["a"] == 10 and few_classes["c"] == 10
+    # Tasks that see only a few of a column's values, and some that see none.
+    spread = {r.column_name: r.sample_values for r in PR.cheap_sample_values(spark, df.limit(12).repartition(30)).collect()}
+    assert {k: len(set(v)) for k, v in spread.items()} == {"a": 10, "b": 3, "c": 10}
+    assert PR.cheap_sample_values(spark, df.limit(0)).count() == 0
 
 
 def test_jdbc_ranges_read_every_row_once(spark):
