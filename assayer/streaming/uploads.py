@@ -2,10 +2,10 @@
 
 The folder is watched by Spark's file source, which records every file it
 has taken in the query's checkpoint, so each file is processed once, also
-across restarts. A file is read whole (``wholetext``) and split into
-numbered lines inside Spark, which gives the same lines table that batch
-validation reads; each micro-batch then runs the per-file checks of
-``operators.uploads`` and writes its results idempotently.
+across restarts. Files are read line by line, and large ones in several
+parts, so no file has to fit into one task's memory; each micro-batch then
+runs the per-file checks of ``operators.uploads`` and writes its results
+idempotently. Files of zero bytes hold no header and have no results.
 """
 
 from __future__ import annotations
@@ -26,17 +26,24 @@ def decoded_name(name: Column) -> Column:
 
 
 def landing_files(spark: SparkSession, landing: str, max_files_per_trigger: int = 1000) -> DataFrame:
-    """(file_name, value) for each new file in ``landing``."""
-    return (spark.readStream.format("text").option("wholetext", True)
+    """(file_path, file_name, part_start, line) for each line of each new file in ``landing``."""
+    return (spark.readStream.format("text").option("lineSep", "\n")
             .option("maxFilesPerTrigger", int(max_files_per_trigger)).load(landing)
-            .select(decoded_name(F.col("_metadata.file_name")).alias("file_name"), "value"))
+            .select("_metadata.file_path", decoded_name(F.col("_metadata.file_name")).alias("file_name"),
+                    F.col("_metadata.file_block_start").alias("part_start"), F.regexp_replace("value", "\r$", "").alias("line")))
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """One row per line of each file: (file_name, line_no from 1, line without a trailing CR)."""
-    lines = files.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"),
-                        F.regexp_replace("line", "\r$", "").alias("line"))
+def file_lines(batch: DataFrame) -> DataFrame:
+    """(file_name, line_no, line) of a micro-batch, where headers have number 1 and all other lines 2.
+
+    The parts of a file are read at the same time, so further numbers are not
+    known. The header is the first line of the part that starts the file. There
+    is one per file, and a micro-batch holds a limited number of files.
+    """
+    lines = batch.withColumn("_at", F.monotonically_increasing_id())
+    headers = lines.where("part_start = 0").groupBy("file_path").agg(F.min("_at").alias("_header"))
+    number = F.when(F.col("_at") == F.col("_header"), 1).otherwise(2).cast("long")
+    return lines.join(F.broadcast(headers), "file_path").select("file_name", number.alias("line_no"), "line")
 
 
 def upload_stream(spark: SparkSession, landing: str, checkpoint: str, output: str, max_files_per_trigger: int = 1000,

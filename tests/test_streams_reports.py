@@ -155,3 +155,28 @@ def test_late_rows_are_those_whose_day_has_closed_by_the_watermark(spark):
 
     late = read_log(spark, f"{base}/o", "id bigint, event_time timestamp, watermark timestamp").collect()
     assert [(r.id, r.watermark) for r in late] == [(3, t - dt.timedelta(days=1))]
+
+
+def test_uploads_read_in_parts_equal_whole_files(spark, tmp_path):
+    from assayer.operators.uploads import validate_uploads
+    from assayer.sources.csv_lines import parse_upload_lines
+    from assayer.streaming import uploads as U
+
+    header = "transaction_id,amount_usd,customer_id,transaction_date,branch_code,description"
+    # made-up uploads: a long one, one with Windows line ends, and one without records
+    files = {"long one.csv": [header] + [f"{i},{i},1,2024-01-01,HCM001,text" for i in range(1, 400) if i != 77],
+             "b.csv": [header + "\r", "5,200,1,2024-01-01,hcm1,x\r", "\r"], "c.csv": [header]}
+    (tmp_path / "in").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "in" / name).write_bytes("\n".join(lines).encode())
+    rows = [(name, i, line.rstrip("\r")) for name, lines in files.items() for i, line in enumerate(lines, 1)]
+    whole = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    expected = sorted(tuple(r) for r in validate_uploads(parse_upload_lines(whole), whole).collect())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        U.upload_stream(spark, str(tmp_path / "in"), str(tmp_path / "marks"), str(tmp_path / "out")).awaitTermination()
+        found = sorted(tuple(r) for r in U.upload_results(spark, str(tmp_path / "out")).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == expected and len(found) == 9
