@@ -36,6 +36,13 @@ def signed_log(col: Column) -> Column:
     return F.signum(x) * F.log1p(F.abs(x))
 
 
+def _written(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows of ``df``, read back from the shared folder, so that Spark knows their size."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _beside(rows: DataFrame, model: DataFrame, groups: list[str]) -> DataFrame:
     """Rows with their group's model; NULL matches NULL. Without groups the model is one row."""
     renamed = model.withColumnsRenamed({g: f"_{g}" for g in groups})
@@ -72,17 +79,15 @@ def _with_mean_ad(x: DataFrame, model: DataFrame, groups: list[str]) -> DataFram
 def peer_models(df: DataFrame, groups: list[str], value: Column) -> tuple[DataFrame, DataFrame]:
     """Rows, median, MAD and mean absolute deviation of ``value``: per group, and of all rows.
 
-    The sketches are written to the shared folder, so that Spark knows the
-    model's size and broadcasts it only if it is small.
+    The sketches are written apart from what is read from them, which is much smaller.
     """
     x = df.select(*groups, value.cast("double").alias("_x")).where("_x IS NOT NULL")
-    path = new_work_dir(df.sparkSession, "peer-model")
     learned = x.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double("_x", SKETCH_SIZE).alias("_sketch"))
-    _with_shape(learned).write.parquet(path)
-    found = df.sparkSession.read.parquet(path)
-    merged = found.agg(F.sum("n").alias("n"), F.kll_merge_agg_double("_sketch", SKETCH_SIZE).alias("_sketch"))
+    sketches = _written(learned, "peer-sketches")
+    found = _written(_with_shape(sketches).drop("_sketch"), "peer-shapes")
+    merged = sketches.agg(F.sum("n").alias("n"), F.kll_merge_agg_double("_sketch", SKETCH_SIZE).alias("_sketch"))
     everyone = _with_shape(merged.where("n IS NOT NULL")).drop("_sketch")
-    return _with_mean_ad(x, found.drop("_sketch"), groups), _with_mean_ad(x, everyone, [])
+    return _with_mean_ad(x, found, groups), _with_mean_ad(x, everyone, [])
 
 
 def flag_unusual(df: DataFrame, groups: list[str], value: Column, keep: list[str], threshold: float = 3.5,
@@ -90,11 +95,14 @@ def flag_unusual(df: DataFrame, groups: list[str], value: Column, keep: list[str
     """Rows whose robust score against their peer group exceeds ``threshold``.
 
     Output: ``keep`` columns, the groups, score (signed), median and spread.
+    The finished model is written down. By its own size, Spark broadcasts it if
+    it is small, and then neither moves nor sorts the rows beside it.
     """
     fields = ["median", "mad", "mean_ad"]
     per_group, everyone = peer_models(df, groups, value)
     model = per_group.join(everyone.select(F.struct(*fields).alias("_all"))).select(
         *groups, F.when(F.col("n") >= min_rows, F.struct(*fields)).otherwise(F.col("_all")).alias("_m")).select(*groups, "_m.*")
+    model = _written(model, "peer-model")
     columns = [*keep, *[c for c in groups if c not in keep]]
     scored = _beside(df.select(*columns, value.alias("_x")).where(F.col("_x").isNotNull()), model, groups)
     scale = (F.when(F.col("mad") > 0, F.col("mad") / F.lit(CONSISTENCY))

@@ -71,3 +71,18 @@ def test_example_values_come_from_one_read(spark, sf_mid):
     from assayer.jobs import profiles
 
     assert len(scans_of(physical(profiles.customer_values(spark, sf_mid)), "customers")) == 1
+
+
+def test_rows_are_not_sorted_beside_a_small_peer_model(spark):
+    from pyspark.sql import functions as F
+
+    from assayer.operators.anomaly import flag_unusual
+
+    df = spark.range(100_000).select("id", (F.col("id") % 20).cast("string").alias("kind"), (F.col("id") % 997).cast("double").alias("x"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "256k")  # far less than the rows, far more than 20 medians
+    try:
+        plan = physical(flag_unusual(df, ["kind"], F.col("x"), keep=["id"]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
