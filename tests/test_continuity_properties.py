@@ -41,3 +41,9 @@ def test_time_gaps_equal_brute_force(spark, micros, limit_micros):
     limit_seconds = limit_micros / 1_000_000
     row = K.check_time_gaps(df, "ts", limit_seconds).collect()[0]
     assert (row.total_rows, row.failed_rows) == brute_gaps(micros, K.gap_micros(limit_seconds))
+
+
+def test_steps_are_counted_down_to_the_smallest_long(spark):
+    values = [-2**63, -2**63 + 5, -2**63 + 11, -5, 0, None]
+    row = K.check_sequence(spark.createDataFrame([(v,) for v in values], "v bigint"), "v", 5).collect()[0]
+    assert (row.total_rows, row.failed_rows) == brute_sequence(values, 5)
